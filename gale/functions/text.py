@@ -21,13 +21,18 @@ def canon(c: Column | str) -> Column:
     return F.upper(strip(c))
 
 
-def decimal_comma_as_point(c: Column | str) -> Column:
+# Exact type of parsed generation values: sums are exact and independent of row order.
+READING_DECIMAL = "decimal(38,9)"
+
+
+def decimal_comma_as_point(c: Column | str, to: str = READING_DECIMAL) -> Column:
     """Generation-file dialect: every comma becomes a point; anything not plain decimal is missing.
 
     ``'100,5'`` reads 100.5, while ``'1.234,5'``, ``''``, ``'NaN'`` and ``'12..5'`` are NULL.
+    Values are exact decimals so that hourly sums do not depend on summation order.
     """
     t = F.regexp_replace(strip(c), ",", ".")
-    return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
+    return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(to))
 
 
 def thousands_point_decimal_comma(c: Column | str) -> Column:

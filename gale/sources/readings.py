@@ -57,7 +57,7 @@ def complete_rollup(kept: DataFrame, keys: tuple[str, ...] = ("area_code",)) ->
     An absent plant row goes unnoticed, as in the landed files.
     """
     return (kept.groupBy(*keys, "ts")
-            .agg(F.sum("value").alias("wind_generation_mw"),
+            .agg(F.sum("value").cast("double").alias("wind_generation_mw"),
                  F.count(F.lit(1)).alias("plants"),
                  F.count("value").alias("_valued"))
             .where(F.col("plants") == F.col("_valued"))
@@ -128,7 +128,8 @@ SELECT area_code, ceg, din_instante,
        strptime(din_instante, '%Y-%m-%d %H:%M:%S') + INTERVAL 3 HOUR AS ts,
        CASE WHEN regexp_full_match(replace(regexp_replace(val_geracao, '^\s+|\s+$', '', 'g'), ',', '.'),
                                    '-?[0-9]+(\.[0-9]+)?')
-            THEN CAST(replace(regexp_replace(val_geracao, '^\s+|\s+$', '', 'g'), ',', '.') AS DOUBLE) END AS value
+            THEN CAST(replace(regexp_replace(val_geracao, '^\s+|\s+$', '', 'g'), ',', '.') AS DECIMAL(38, 9))
+       END AS value
 FROM (
   SELECT p.*, a.area_code,
          row_number() OVER (PARTITION BY p.ceg, p.din_instante ORDER BY p.arquivo_mes, p.dat_carga) AS rn
@@ -140,7 +141,7 @@ FROM (
 """
 
 HOURLY_ROLLUP_SQL = f"""
-SELECT area_code, ts, sum(value) AS wind_generation_mw, count(*) AS plants
+SELECT area_code, ts, CAST(sum(value) AS DOUBLE) AS wind_generation_mw, count(*) AS plants
 FROM ({WIND_READINGS_SQL}) GROUP BY area_code, ts HAVING count(*) = count(value)
 """
 
