@@ -93,7 +93,8 @@ j AS (SELECT w.area_code, w.ts, w.temperature_2m, w.wind_speed_100m, w.wind_dire
 c AS (SELECT j.*, iv.capacity_mw FROM j JOIN ({capacity.CAPACITY_INTERVALS_SQL}) iv
       ON j.area_code = iv.state AND j.ts >= iv.valid_from AND (iv.valid_to IS NULL OR j.ts < iv.valid_to))
 SELECT area_code, ts, temperature_2m, wind_speed_100m, wind_direction_100m, wind_generation_mw, capacity_mw,
-  CASE WHEN capacity_mw = 0 THEN NULL ELSE least(greatest(wind_generation_mw / capacity_mw, 0), 1) END AS target_fc,
+  CASE WHEN capacity_mw = 0 OR wind_generation_mw IS NULL THEN NULL
+       ELSE least(greatest(wind_generation_mw / capacity_mw, 0), 1) END AS target_fc,
   CASE WHEN temperature_2m + 0.1 = 0 THEN NULL ELSE wind_speed_100m / (temperature_2m + 0.1) END AS wind_temp_ratio,
   sin(2 * pi() * hour(ts) / 24.0) AS hour_sin, cos(2 * pi() * hour(ts) / 24.0) AS hour_cos,
   sin(2 * pi() * month(ts) / 12.0) AS month_sin, cos(2 * pi() * month(ts) / 12.0) AS month_cos,
@@ -104,3 +105,139 @@ FROM c
 
 
 FEATURE_TABLE_SQL = gold_sql(weather.WEATHER_LANDING_SQL, readings.HOURLY_ROLLUP_SQL)
+
+
+# --- ingestion jobs ---------------------------------------------------------------------
+
+def _reason(df: DataFrame, reason: str) -> DataFrame:
+    return df.select("area_code").distinct().withColumn("reason", F.lit(reason))
+
+
+def _month_range(first: str, last: str) -> list[str]:
+    y, m = map(int, first.split("-"))
+    ly, lm = map(int, last.split("-"))
+    out = []
+    while (y, m) <= (ly, lm):
+        out.append(f"{y:04d}-{m:02d}")
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return out
+
+
+def gold_for_months(spark: SparkSession, root: str, months: list[str], cold_start: bool,
+                    reject_uncovered: bool) -> tuple[DataFrame, DataFrame]:
+    """Gold rows of the given local months and the areas rejected, with their reasons.
+
+    An area is rejected when a month is not closed, a month's weather-generation join is empty,
+    its checkpoints break a rule, (optionally) a row is not covered by a checkpoint, or the
+    audit fails. ``cold_start`` restricts rows to the months before the rolling mean.
+    """
+    from gale.operators.audit import audit_gold
+    from gale.operators.periods import month_closure
+    from gale.functions.timecols import local_month
+
+    w, h, cps, areas = gold_inputs(spark, root)
+    month_col = local_month("ts")
+    closure = month_closure(h, ["area_code"]).where(F.col("month").isin(*months))
+    expected = F.lit(len(months))
+    not_closed = (closure.groupBy("area_code").agg(F.count_if(F.col("closed")).alias("_c"))
+                  .where(F.col("_c") < expected))
+    never = areas.select("area_code").join(closure.select("area_code"), "area_code", "left_anti")
+    joined = w.join(h.select("area_code", "ts"), ["area_code", "ts"]).where(month_col.isin(*months))
+    join_months = joined.groupBy("area_code").agg(F.count_distinct(month_col).alias("_m"))
+    empty_join = areas.select("area_code").join(join_months.where(F.col("_m") == expected), "area_code", "left_anti")
+    bad_cp = areas.select("area_code").join(
+        capacity.valid_states(cps, areas).withColumnRenamed("state", "area_code"), "area_code", "left_anti")
+    rejected = (_reason(not_closed, "MONTH_NOT_CLOSED").unionByName(_reason(never, "MONTH_NOT_CLOSED"))
+                .unionByName(_reason(empty_join, "EMPTY_JOIN")).unionByName(_reason(bad_cp, "CHECKPOINTS_INVALID")))
+    if reject_uncovered:
+        iv = capacity.capacity_intervals(cps)
+        unc = asof_join(joined.select("area_code", "ts"), iv, values=()).where(~F.col("covered"))
+        rejected = rejected.unionByName(_reason(unc, "UNCOVERED_ROWS"))
+    keep = month_col.isin(*months) if cold_start else None
+    gold = build_gold(w, h, cps, areas, keep_ts=keep)
+    if not cold_start:
+        gold = gold.where(month_col.isin(*months))
+    gold = gold.join(broadcast_if_small(rejected.select("area_code").distinct()), "area_code", "left_anti")
+    audit = audit_gold(gold, cps)
+    rejected = rejected.unionByName(_reason(audit.where(~F.col("passed")), "AUDIT_FAILED"))
+    gold = gold.join(broadcast_if_small(audit.where(F.col("passed")).select("area_code")), "area_code", "left_semi")
+    return gold, rejected.distinct()
+
+
+def ingest_month_rows(spark: SparkSession, root: str, year: int = 2026, month: int = 9) -> tuple[DataFrame, DataFrame]:
+    """Gold rows of one closed local month, built cold, and the rejected areas."""
+    return gold_for_months(spark, root, [f"{year:04d}-{month:02d}"], cold_start=True, reject_uncovered=True)
+
+
+def ingest_month(spark: SparkSession, root: str, year: int = 2026, month: int = 9) -> DataFrame:
+    """Monthly ingestion of every area whose month is closed, covered and audited."""
+    return ingest_month_rows(spark, root, year, month)[0]
+
+
+def landed_months(spark: SparkSession, root: str) -> list[str]:
+    """Local months present in the readings (a small distinct list)."""
+    r = load(spark, root, "plant_readings", ["din_instante"])
+    return sorted(x[0] for x in r.select(F.substring("din_instante", 1, 7)).distinct().collect())
+
+
+def backfill_rows(spark: SparkSession, root: str, first_month: str | None = None,
+                  last_month: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Gold rows from ``first_month`` to ``last_month`` (default: the first landed month through the
+    month before the latest, which is still landing), rolling once over the range."""
+    if first_month is None or last_month is None:
+        present = landed_months(spark, root)
+        first_month = first_month or present[0]
+        last_month = last_month or (present[-2] if len(present) > 1 else present[-1])
+    months = _month_range(first_month, last_month)
+    return gold_for_months(spark, root, months, cold_start=False, reject_uncovered=False)
+
+
+def historical_backfill(spark: SparkSession, root: str, first_month: str | None = None,
+                        last_month: str | None = None) -> DataFrame:
+    """The audited gold snapshot of the whole landed history."""
+    return backfill_rows(spark, root, first_month, last_month)[0]
+
+
+def write_gold(rows: DataFrame, path: str, replace_months: bool = True) -> None:
+    """Write gold rows partitioned by local month, sorted by area and hour within each file.
+
+    With ``replace_months`` only the months present in ``rows`` are replaced (dynamic partition
+    overwrite), so rerunning a month never duplicates it.
+    """
+    from gale.functions.timecols import local_month
+    spark = rows.sparkSession
+    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic" if replace_months else "static")
+    try:
+        (rows.withColumn("month", local_month("ts")).repartition("month").sortWithinPartitions("area_code", "ts")
+         .write.mode("overwrite").partitionBy("month").parquet(path))
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+
+
+def ingest_month_job(spark: SparkSession, root: str, gold_path: str, year: int, month: int) -> dict:
+    """Build, audit and write one month of gold; return the rejected areas with their reasons."""
+    rows, rejected = ingest_month_rows(spark, root, year, month)
+    write_gold(rows, gold_path, replace_months=True)
+    return {"month": f"{year:04d}-{month:02d}", "rejected": [r.asDict() for r in rejected.collect()]}
+
+
+def backfill_job(spark: SparkSession, root: str, out: str, name: str, first_month: str | None = None,
+                 last_month: str | None = None) -> dict:
+    """Write one named snapshot, partitioned by month; Spark's commit marks it complete only at the end."""
+    rows, rejected = backfill_rows(spark, root, first_month, last_month)
+    write_gold(rows, f"{out}/{name}", replace_months=False)
+    return {"snapshot": f"{out}/{name}", "rejected": [r.asDict() for r in rejected.collect()]}
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """Read one named snapshot; refuses a folder without the completion marker, or an empty one."""
+    import os
+    if path.startswith("/") or path.startswith("file:"):
+        local = path.removeprefix("file:")
+        if not os.path.exists(os.path.join(local, "_SUCCESS")):
+            raise ValueError(f"{path} is not a complete snapshot")
+    df = spark.read.parquet(path)
+    if df.limit(1).count() == 0:
+        raise ValueError(f"{path} is empty")
+    return df.drop("month") if "month" in df.columns else df

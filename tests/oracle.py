@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -26,6 +27,8 @@ def _norm(v):
         if v is pd.NaT:
             return None
         return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
+    if isinstance(v, dt.date):
+        return pd.Timestamp(v)
     if hasattr(v, "item"):
         return v.item()
     return v
