@@ -59,4 +59,4 @@ def _with_asof(gold: DataFrame, intervals: DataFrame) -> DataFrame:
     iv = intervals.select("state", "valid_from", "valid_to", F.col("capacity_mw").alias("_asof_cap"))
     joined = asof_join(gold, iv, values=("_asof_cap",)).withColumnRenamed("covered", "_covered")
     first = intervals.groupBy("state").agg(F.min("available_from").alias("_first_available"))
-    return joined.join(F.broadcast(first), joined.area_code == first.state, "left").drop("state")
+    return joined.join(first, joined.area_code == first.state, "left").drop("state")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gale.session import broadcast_if_small
 from gale.functions.timecols import LOCAL_TZ, local_day, local_month, month_bounds, month_end_utc, month_start_utc
 
 def _hour() -> F.Column:
@@ -106,7 +105,7 @@ def temporal_split(gold: DataFrame, keys: list[str], oot_year: int, oot_month: i
         in_train = in_train & (F.col("ts") >= floor)
     in_oot = (F.col("ts") >= oot_start) & (F.col("ts") < oot_end)
     labelled = gold.where(in_train | in_oot).withColumn("split", F.when(in_oot, "OOT").otherwise("TRAIN"))
-    return labelled.join(broadcast_if_small(ok), keys, "left_semi")
+    return labelled.join(ok, keys, "left_semi")
 
 
 def expanding_folds(train: DataFrame, keys: list[str], k: int = 3) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from gale.functions.features import GOLD_COLUMNS, capacity_factor, cyclic, wind_temp_ratio
 from gale.operators.asof import asof_join
 from gale.operators.windows import rolling_mean
-from gale.session import broadcast_if_small
 from gale.sources import capacity, readings, weather
 from gale.sources.tables import load
 
@@ -45,7 +44,7 @@ def build_gold(weather_hourly: DataFrame, hourly: DataFrame, checkpoints: DataFr
     availability are dropped; ``keep_ts`` optionally restricts the hours before the rolling
     mean is taken, so a restricted run starts cold.
     """
-    ok_states = broadcast_if_small(capacity.valid_states(checkpoints, areas).withColumnRenamed("state", "area_code"))
+    ok_states = capacity.valid_states(checkpoints, areas).withColumnRenamed("state", "area_code")
     joined = weather_hourly.join(hourly.select("area_code", "ts", "wind_generation_mw"), ["area_code", "ts"])
     joined = joined.join(ok_states, "area_code", "left_semi")
     if keep_ts is not None:
@@ -157,10 +156,10 @@ def gold_for_months(spark: SparkSession, root: str, months: list[str], cold_star
     gold = build_gold(w, h, cps, areas, keep_ts=keep)
     if not cold_start:
         gold = gold.where(month_col.isin(*months))
-    gold = gold.join(broadcast_if_small(rejected.select("area_code").distinct()), "area_code", "left_anti")
+    gold = gold.join(rejected.select("area_code").distinct(), "area_code", "left_anti")
     audit = audit_gold(gold, cps)
     rejected = rejected.unionByName(_reason(audit.where(~F.col("passed")), "AUDIT_FAILED"))
-    gold = gold.join(broadcast_if_small(audit.where(F.col("passed")).select("area_code")), "area_code", "left_semi")
+    gold = gold.join(audit.where(F.col("passed")).select("area_code"), "area_code", "left_semi")
     return gold, rejected.distinct()
 
 

@@ -20,7 +20,6 @@ from gale.operators.metrics import finite
 from gale.operators.registry import LinearModel, require_model
 from gale.plans.gold import add_features
 from gale.plans.training import oot_rows
-from gale.session import broadcast_if_small
 from gale.sources import readings, weather
 from gale.sources.capacity import capacity_intervals, load_checkpoints
 from gale.sources.tables import load
@@ -50,11 +49,11 @@ def build_partial(weather_hourly: DataFrame, hourly: DataFrame | None, checkpoin
     rows = weather_hourly.where((F.col("ts") >= lo) & (F.col("ts") < we))
     ctx = rows.where(F.col("ts") < ws).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_n")).where(
         F.col("_n") == context_hours).select(*KEYS)
-    rows = rows.join(broadcast_if_small(ctx), KEYS, "left_semi")
+    rows = rows.join(ctx, KEYS, "left_semi")
     feats = add_features(rows)
     cap = asof_join(feats, capacity_intervals(checkpoints), values=("capacity_mw",)).where(F.col("ts") >= ws)
     covered = cap.groupBy(*KEYS).agg(F.bool_and("covered").alias("_ok")).where(F.col("_ok")).select(*KEYS)
-    cap = cap.join(broadcast_if_small(covered), KEYS, "left_semi")
+    cap = cap.join(covered, KEYS, "left_semi")
     if hourly is None:
         out = cap.withColumn("wind_generation_mw", F.lit(None).cast("double"))
     else:
@@ -73,7 +72,7 @@ def compare_hourly(partial: DataFrame, model: LinearModel, execution_id: str, tz
     """Predicted MW beside observed truth per hour; areas with a non-finite prediction are left out."""
     scored = partial.withColumn("p", model.raw())
     ok = scored.groupBy(*KEYS).agg(F.bool_and(finite(F.col("p"))).alias("_ok")).where(F.col("_ok")).select(*KEYS)
-    scored = scored.join(broadcast_if_small(ok), KEYS, "left_semi")
+    scored = scored.join(ok, KEYS, "left_semi")
     cap_ok = finite(F.col("capacity_mw")) & (F.col("capacity_mw") > 0)
     valid = cap_ok & finite(F.col("wind_generation_mw")) & (F.col("wind_generation_mw") >= 0)
     pred = F.when(cap_ok, F.col("p") * F.col("capacity_mw"))

@@ -16,9 +16,11 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
-# A dimension side is broadcast only when it holds at most this many rows;
-# beyond it the join falls back to a shuffle join that adaptive execution can split.
-BROADCAST_MAX_ROWS = 200_000
+# Dimension sides (areas, checkpoints, per-series summaries) are not hinted. Adaptive execution
+# measures each side after its scan or shuffle and broadcasts it only when that measured size is
+# under spark.sql.adaptive.autoBroadcastJoinThreshold; larger sides stay sort-merge joins whose
+# skewed partitions adaptive execution splits.
+DEFAULT_CONF["spark.sql.adaptive.autoBroadcastJoinThreshold"] = "64MB"
 
 
 def build_session(app: str = "gale", master: str | None = None, conf: dict | None = None) -> SparkSession:
@@ -55,10 +57,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder so lost executors never replay its lineage."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting at most ``max_rows + 1`` rows of ``df``."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gale.functions.text import strip, thousands_point_decimal_comma
 from gale.functions.timecols import date_start_utc
 from gale.operators.contracts import count_violations, passing
-from gale.session import broadcast_if_small
 from gale.sources.tables import load
 
 CHECKPOINT_COLUMNS = ["edition", "publication_date", "reference_date", "available_from", "capacity_mw", "state",
@@ -25,7 +24,7 @@ def clean_checkpoints(checkpoints: DataFrame) -> DataFrame:
 def checkpoint_violations(checkpoints: DataFrame, areas: DataFrame) -> DataFrame:
     """Rule-by-rule violation counts per state (see :func:`checkpoint_validate`)."""
     cp = clean_checkpoints(checkpoints)
-    known = broadcast_if_small(areas.select(F.col("area_code").alias("_known")).distinct())
+    known = areas.select(F.col("area_code").alias("_known")).distinct()
     cp = cp.join(known, cp.state == known._known, "left")
     required = [c for c in CHECKPOINT_COLUMNS if c != "notes"]
     any_null = F.lit(False)

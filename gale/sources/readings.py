@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from gale.functions.text import canon, decimal_comma_as_point
 from gale.functions.timecols import READINGS_OFFSET, local_text_to_utc
-from gale.session import broadcast_if_small
 from gale.sources.tables import load
 
 # Plant type text of wind plants, with a precomposed É (a decomposed accent does not match).
@@ -40,7 +39,7 @@ def wind_readings(readings: DataFrame, areas: DataFrame, plant_type: str = WIND_
     kept = (readings
             .where(canon("nom_tipousina") == F.lit(plant_type))
             .withColumn("_estado", canon("nom_estado"))
-            .join(broadcast_if_small(dim), "_estado")
+            .join(dim, "_estado")
             .drop("_estado"))
     first = first_landed(kept, carry=("area_code",))
     return first.select(
