@@ -309,3 +309,119 @@ SELECT area_code, "window", count,
        sqrt(s * s + c * c) AS concentration
 FROM a
 """
+
+
+# --- monitoring and diagnostic jobs -------------------------------------------------------
+
+def monitoring_run(spark: SparkSession, root: str, execution_id: str = EXECUTION_ID, start_day: str = START_DAY,
+                   end_day: str = END_DAY, requested: bool = True, name: str = MODEL_NAME,
+                   version: int | None = None) -> dict[str, DataFrame]:
+    """Every table of one monitoring run, scoring the window once.
+
+    The model is pinned once; data drift, hourly and daily comparison, performance drift and the
+    retrain decision all derive from the same cached partial snapshot and scored table.
+    """
+    model = require_model(load(spark, root, "model_versions"), name, version, alias="champion")
+    part = partial_snapshot(spark, root, start_day, end_day).cache()
+    fd = drift.feature_drift(oot_rows(spark, root), part, KEYS, FEATURES)
+    dd = drift.dataset_drift(fd, KEYS)
+    hourly = compare_hourly(part, model, execution_id).cache()
+    daily = compare_daily(hourly)
+    perf = compare_performance(hourly, model.oot_nmae_pct)
+    decision = decide_retrain(part, dd, perf, model, requested)
+    bounds = part.groupBy(*KEYS).agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"))
+    summary = (decision
+               .join(perf.select(*KEYS, "rows", "valid_rows", F.col("status").alias("truth_status"),
+                                 "current_nmae_pct", "baseline_nmae_pct", "delta_pp"), KEYS, "left")
+               .join(dd.select(*KEYS, "drifted_features", "drifted_share"), KEYS, "left")
+               .join(bounds, KEYS, "left")
+               .select(F.lit(execution_id).alias("execution_id"), F.lit(model.model_id).alias("model_id"),
+                       F.lit(model.version).alias("model_version"), *KEYS, "start_ts", "end_ts", "rows", "valid_rows",
+                       "window_status", "truth_status", "drifted_features", "drifted_share", "data_drift",
+                       "current_nmae_pct", "baseline_nmae_pct", "delta_pp", "performance_drift", "overlap_error",
+                       "eligible", "requested", "retrain"))
+    return {"feature_drift": fd, "dataset_drift": dd, "hourly": hourly, "daily": daily, "performance": perf,
+            "summary": summary}
+
+
+def batch_monitoring(spark: SparkSession, root: str) -> DataFrame:
+    """One summary row per area of a monitoring run: window, drift, performance and the retrain decision."""
+    return monitoring_run(spark, root)["summary"]
+
+
+def write_monitoring_run(run: dict[str, DataFrame], out: str, execution_id: str) -> str:
+    """Write a run under ``out/execution_id``: drift first, then hourly and daily tables (Parquet and
+    CSV), and the summary last, so a summary never exists without its tables."""
+    base = f"{out}/{execution_id}"
+    run["feature_drift"].write.mode("overwrite").parquet(f"{base}/feature_drift")
+    for name in ("hourly", "daily"):
+        run[name].write.mode("overwrite").parquet(f"{base}/{name}")
+        run[name].write.mode("overwrite").option("header", True).csv(f"{base}/{name}_csv")
+    run["summary"].coalesce(1).write.mode("overwrite").json(f"{base}/summary")
+    return base
+
+
+def reconcile(summary: DataFrame, hourly: DataFrame, execution_id: str, model_version: int,
+              tolerance: float = 1e-6) -> DataFrame:
+    """Recompute a run's counts, range, truth coverage and nMAE from its hourly table and check them,
+    and its execution and model identities, against the summary record; one row per area and check."""
+    v = F.col("truth_valid")
+    re = hourly.groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("r_rows"), F.count_if(v).alias("r_valid"), F.min("ts").alias("r_start"),
+        F.max("ts").alias("r_end"),
+        (F.lit(100.0) * F.try_divide(F.avg(F.when(v, F.col("absolute_error_mw"))),
+                                     F.max(F.when(v, F.col("capacity_mw"))))).alias("r_nmae"),
+        F.bool_and(F.col("execution_id") == execution_id).alias("r_exec"),
+        F.bool_and(F.col("model_version") == model_version).alias("r_model"))
+    j = summary.join(re, KEYS, "full")
+    nmae_ok = F.coalesce(F.abs(F.col("current_nmae_pct") - F.col("r_nmae")) <= tolerance,
+                         F.col("current_nmae_pct").isNull() & F.col("r_nmae").isNull())
+    checks = [
+        ("rows", F.col("rows").cast("string"), F.col("r_rows").cast("string"), F.col("rows") == F.col("r_rows")),
+        ("valid_rows", F.col("valid_rows").cast("string"), F.col("r_valid").cast("string"),
+         F.col("valid_rows") == F.col("r_valid")),
+        ("start_ts", F.col("start_ts").cast("string"), F.col("r_start").cast("string"), F.col("start_ts") == F.col("r_start")),
+        ("end_ts", F.col("end_ts").cast("string"), F.col("r_end").cast("string"), F.col("end_ts") == F.col("r_end")),
+        ("current_nmae_pct", F.col("current_nmae_pct").cast("string"), F.col("r_nmae").cast("string"), nmae_ok),
+        ("execution_id", F.col("execution_id"), F.lit(execution_id), F.col("r_exec") & (F.col("execution_id") == execution_id)),
+        ("model_version", F.col("model_version").cast("string"), F.lit(str(model_version)),
+         F.col("r_model") & (F.col("model_version") == model_version)),
+    ]
+    rows = F.array(*[F.struct(F.lit(n).alias("check"), a.alias("recorded"), b.alias("recomputed"),
+                              F.coalesce(ok, F.lit(False)).alias("ok")) for n, a, b, ok in checks])
+    return j.select(*KEYS, F.inline(rows))
+
+
+def run_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Reconcile a monitoring run's summary with its own hourly table."""
+    run = monitoring_run(spark, root)
+    model = _model(spark, root)
+    return reconcile(run["summary"], run["hourly"], EXECUTION_ID, model.version)
+
+
+def reconcile_stored_run(spark: SparkSession, run_path: str, execution_id: str, model_version: int) -> DataFrame:
+    """Reconcile a run written by :func:`write_monitoring_run`."""
+    summary = spark.read.json(f"{run_path}/summary").select(
+        "area_code", F.col("rows").cast("long"), F.col("valid_rows").cast("long"),
+        F.col("start_ts").cast("timestamp"), F.col("end_ts").cast("timestamp"), "current_nmae_pct",
+        "execution_id", F.col("model_version").cast("int"))
+    return reconcile(summary, spark.read.parquet(f"{run_path}/hourly"), execution_id, model_version)
+
+
+def diagnose(spark: SparkSession, root: str, execution_id: str = EXECUTION_ID) -> dict[str, DataFrame]:
+    """Diagnostic tables of a run: daily errors on the reference and current windows, distribution
+    profiles, circular direction statistics and the reconciliation."""
+    model = _model(spark, root)
+    run = monitoring_run(spark, root, execution_id)
+    ref_daily = compare_daily(compare_hourly(oot_rows(spark, root).select(*GOLD_COLUMNS), model, execution_id))
+    daily = ref_daily.withColumn("window", F.lit("reference")).unionByName(run["daily"].withColumn("window", F.lit("current")))
+    windows = monitoring_windows(oot_rows(spark, root), partial_snapshot(spark, root))
+    return {"daily": daily,
+            "distribution": stats.distribution_profile(windows, KEYS, FEATURES, exact=True),
+            "direction": stats.circular_stats(windows, KEYS),
+            "reconciliation": reconcile(run["summary"], run["hourly"], execution_id, model.version)}
+
+
+def diagnose_monitoring(spark: SparkSession, root: str) -> DataFrame:
+    """Daily errors per area on both the reference (OOT) and the current window."""
+    return diagnose(spark, root)["daily"]
