@@ -232,3 +232,9 @@ SELECT s.area_code,
   s.target_fc_min, s.target_fc_max, s.md AS max_target_reconstruction_diff
 FROM s LEFT JOIN gs USING (area_code) LEFT JOIN f ON s.area_code = f.state
 """
+
+
+def adf_stationarity(spark: SparkSession, root: str) -> DataFrame:
+    """Augmented Dickey-Fuller test of hourly generation per area (constant, AIC lag, 0.05)."""
+    from gale.operators.adf import adf_test
+    return adf_test(feature_table(spark, root), "wind_generation_mw")
