@@ -54,8 +54,23 @@ def build_gold(weather_hourly: DataFrame, hourly: DataFrame, checkpoints: DataFr
     return add_features(with_target).select(*GOLD_COLUMNS)
 
 
-def gold_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """(validated weather, hourly generation, checkpoints, areas) from the landed tables."""
+def gold_inputs(spark: SparkSession, root: str, months: list[str] | None = None
+                ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """(validated weather, hourly generation, checkpoints, areas) from the landed tables.
+
+    With ``months`` (consecutive local ``YYYY-MM``), both large inputs are read only for that
+    span, with bounds the Parquet scan can use.
+    """
+    if months:
+        import datetime as dt
+        y, m = map(int, months[0].split("-"))
+        ly, lm = map(int, months[-1].split("-"))
+        ly, lm = (ly + 1, 1) if lm == 12 else (ly, lm + 1)
+        first, last = dt.datetime(y, m, 1), dt.datetime(ly, lm, 1)
+        epoch = lambda t: int((t + dt.timedelta(hours=3) - dt.datetime(1970, 1, 1)).total_seconds())
+        w = weather.weather_landing(spark, root, epoch(first), epoch(last))
+        h = readings.hourly_rollup(spark, root, first.strftime("%Y-%m-%d %H:%M:%S"), last.strftime("%Y-%m-%d %H:%M:%S"))
+        return w, h, capacity.load_checkpoints(spark, root), load(spark, root, "areas")
     w = weather.weather_landing(spark, root)
     h = readings.hourly_rollup(spark, root)
     return w, h, capacity.load_checkpoints(spark, root), load(spark, root, "areas")
@@ -134,7 +149,7 @@ def gold_for_months(spark: SparkSession, root: str, months: list[str], cold_star
     from gale.operators.periods import month_closure
     from gale.functions.timecols import local_month
 
-    w, h, cps, areas = gold_inputs(spark, root)
+    w, h, cps, areas = gold_inputs(spark, root, months if cold_start else None)
     month_col = local_month("ts")
     closure = month_closure(h, ["area_code"]).where(F.col("month").isin(*months))
     expected = F.lit(len(months))

@@ -64,8 +64,19 @@ def build_partial(weather_hourly: DataFrame, hourly: DataFrame | None, checkpoin
 def partial_snapshot(spark: SparkSession, root: str, start_day: str = START_DAY, end_day: str = END_DAY,
                      weather_only: bool = False) -> DataFrame:
     """Past whole local days of one month with context-fed features and truth where present."""
-    hourly = None if weather_only else readings.hourly_rollup(spark, root)
-    return build_partial(weather.weather_landing(spark, root), hourly, load_checkpoints(spark, root), start_day, end_day)
+    since, until = local_day_range(start_day, end_day, context_hours=2)
+    hourly = None if weather_only else readings.hourly_rollup(spark, root, f"{start_day} 00:00:00", until[1])
+    w = weather.weather_landing(spark, root, since[0], until[0])
+    return build_partial(w, hourly, load_checkpoints(spark, root), start_day, end_day)
+
+
+def local_day_range(start_day: str, end_day: str, context_hours: int = 0, offset_hours: int = -3):
+    """``((since_epoch, since_text), (until_epoch, until_text))`` of the local days, with context hours before."""
+    first = dt.datetime.fromisoformat(f"{start_day}T00:00:00") - dt.timedelta(hours=context_hours)
+    last = dt.datetime.fromisoformat(f"{end_day}T00:00:00") + dt.timedelta(days=1)
+    to_epoch = lambda t: int((t - dt.timedelta(hours=offset_hours) - dt.datetime(1970, 1, 1)).total_seconds())
+    text = lambda t: t.strftime("%Y-%m-%d %H:%M:%S")
+    return (to_epoch(first), text(first)), (to_epoch(last), text(last))
 
 
 def compare_hourly(partial: DataFrame, model: LinearModel, execution_id: str, tz: str = LOCAL_TZ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Session settings, lineage cuts and size-checked broadcasts."""
+"""Session settings and lineage cuts."""
 
 from __future__ import annotations
 

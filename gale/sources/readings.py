@@ -63,9 +63,25 @@ def complete_rollup(kept: DataFrame, keys: tuple[str, ...] = ("area_code",)) ->
             .select(*keys, "ts", "wind_generation_mw", "plants"))
 
 
-def hourly_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly wind generation per area from raw plant readings."""
-    readings = load(spark, root, "plant_readings", READING_COLUMNS)
+def load_readings(spark: SparkSession, root: str, since_local: str | None = None,
+                  until_local: str | None = None) -> DataFrame:
+    """Readings with local hour in ``[since_local, until_local)`` (``'YYYY-MM-DD HH:MM:SS'`` text).
+
+    The text sorts like the clock, so the bounds are plain string comparisons that reach the
+    Parquet scan and skip row groups outside the range.
+    """
+    df = load(spark, root, "plant_readings", READING_COLUMNS)
+    if since_local:
+        df = df.where(F.col("din_instante") >= since_local)
+    if until_local:
+        df = df.where(F.col("din_instante") < until_local)
+    return df
+
+
+def hourly_rollup(spark: SparkSession, root: str, since_local: str | None = None,
+                  until_local: str | None = None) -> DataFrame:
+    """Hourly wind generation per area from raw plant readings (optionally one local range)."""
+    readings = load_readings(spark, root, since_local, until_local)
     areas = load(spark, root, "areas", ["area_code", "nom_estado"])
     return complete_rollup(wind_readings(readings, areas))
 

@@ -67,9 +67,30 @@ def land_weather(payloads: DataFrame, keys: tuple[str, ...] = ("area_code",)) ->
 PAYLOAD_COLUMNS = ["payload_id", "area_code", "start", "end", "interval", "fetched_at", *WEATHER_VALUES]
 
 
-def weather_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Validated hourly weather per area."""
-    return land_weather(load(spark, root, "weather_payloads", PAYLOAD_COLUMNS))[0]
+def load_payloads(spark: SparkSession, root: str, since_epoch: int | None = None,
+                  until_epoch: int | None = None) -> DataFrame:
+    """Payloads overlapping ``[since_epoch, until_epoch)``; the bounds on ``start``/``end`` reach the scan.
+
+    Every payload holding an hour of the range is kept, so the latest-fetch choice per hour is
+    the same as over the whole table.
+    """
+    df = load(spark, root, "weather_payloads", PAYLOAD_COLUMNS)
+    if since_epoch is not None:
+        df = df.where(F.col("end") > since_epoch)
+    if until_epoch is not None:
+        df = df.where(F.col("start") < until_epoch)
+    return df
+
+
+def weather_landing(spark: SparkSession, root: str, since_epoch: int | None = None,
+                    until_epoch: int | None = None) -> DataFrame:
+    """Validated hourly weather per area (optionally only hours in ``[since_epoch, until_epoch)``)."""
+    good = land_weather(load_payloads(spark, root, since_epoch, until_epoch))[0]
+    if since_epoch is not None:
+        good = good.where(F.col("ts") >= F.timestamp_seconds(F.lit(since_epoch)))
+    if until_epoch is not None:
+        good = good.where(F.col("ts") < F.timestamp_seconds(F.lit(until_epoch)))
+    return good
 
 
 def write_weather(spark: SparkSession, root: str, out: str) -> dict:
