@@ -173,13 +173,18 @@ SELECT area_code, ts, (ts - INTERVAL 3 HOUR)::DATE AS local_day, strftime(ts - I
 FROM g
 """
 
-GAP_RUNS_SQL = f"""{_G}, l AS (
+def gap_runs_sql(gold_sql: str) -> str:
+    """DuckDB gap runs of any gold statement."""
+    return f"""WITH g AS ({gold_sql}), l AS (
   SELECT area_code, ts, lag(ts) OVER (PARTITION BY area_code ORDER BY ts) AS prev FROM g)
 SELECT area_code, prev + INTERVAL 1 HOUR AS gap_start, ts - INTERVAL 1 HOUR AS gap_end,
        ((epoch(ts) - epoch(prev)) / 3600 - 1)::BIGINT AS missing_hours
 FROM l WHERE prev IS NOT NULL AND ts - prev > INTERVAL 1 HOUR
 """
 
+
+GAP_RUNS_SQL = gap_runs_sql(FEATURE_TABLE_SQL)
+
 WINDOW_DESCRIPTION_SQL = f"""{_G}, m AS (
   SELECT area_code, strftime(ts - INTERVAL 3 HOUR, '%Y-%m') AS month, count(*) AS rows, min(ts) AS start_ts,
          max(ts) AS end_ts, min(date_trunc('month', ts - INTERVAL 3 HOUR) + INTERVAL 3 HOUR) AS ms
@@ -205,11 +210,13 @@ SELECT area_code, ts, sample_rank::INTEGER AS sample_rank FROM (
 WHERE sample_rank <= 1000
 """
 
-SNAPSHOT_AUDIT_SQL = f"""{_G}, iv AS ({capacity.CAPACITY_INTERVALS_SQL}),
+def audit_sql(gold_sql: str) -> str:
+    """DuckDB audit summary of any gold statement."""
+    return f"""WITH g AS ({gold_sql}), iv AS ({capacity.CAPACITY_INTERVALS_SQL}),
 a AS (SELECT g.*, iv.capacity_mw AS asof_cap, iv.state IS NOT NULL AS covered FROM g LEFT JOIN iv
       ON g.area_code = iv.state AND g.ts >= iv.valid_from AND (iv.valid_to IS NULL OR g.ts < iv.valid_to)),
 f AS (SELECT state, min(available_from) AS first_capacity_date FROM iv GROUP BY state),
-gp AS ({GAP_RUNS_SQL}),
+gp AS ({gap_runs_sql(gold_sql)}),
 gs AS (SELECT area_code, sum(missing_hours) AS missing_timestamps, count(*) AS gap_count FROM gp GROUP BY area_code),
 s AS (
   SELECT area_code, count(*) AS rows, min(ts) AS start_ts, max(ts) AS end_ts, count(DISTINCT ts) AS d,
@@ -234,6 +241,9 @@ FROM s LEFT JOIN gs USING (area_code) LEFT JOIN f ON s.area_code = f.state
 """
 
 
+SNAPSHOT_AUDIT_SQL = audit_sql(FEATURE_TABLE_SQL)
+
+
 def adf_stationarity(spark: SparkSession, root: str) -> DataFrame:
     """Augmented Dickey-Fuller test of hourly generation per area (constant, AIC lag, 0.05)."""
     from gale.operators.adf import adf_test

@@ -255,3 +255,44 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     if df.limit(1).count() == 0:
         raise ValueError(f"{path} is empty")
     return df.drop("month") if "month" in df.columns else df
+
+
+def _ingest_sql(year: int = 2026, month: int = 9) -> str:
+    from gale.plans.exploration import MONTH_CLOSED_CHECK_SQL, audit_sql
+    label = f"{year:04d}-{month:02d}"
+    span = f"strftime(ts - INTERVAL 3 HOUR, '%Y-%m') = '{label}'"
+    g = gold_sql(weather.WEATHER_LANDING_SQL, readings.HOURLY_ROLLUP_SQL, span)
+    return f"""WITH g AS ({g}), a AS ({audit_sql(g)}),
+closed AS (SELECT area_code FROM ({MONTH_CLOSED_CHECK_SQL}) WHERE month = '{label}' AND closed),
+j AS (SELECT w.area_code, w.ts FROM ({weather.WEATHER_LANDING_SQL}) w JOIN ({readings.HOURLY_ROLLUP_SQL}) h
+      USING (area_code, ts) WHERE {span.replace("ts -", "w.ts -")}),
+unc AS (SELECT j.area_code FROM j LEFT JOIN ({capacity.CAPACITY_INTERVALS_SQL}) iv
+        ON j.area_code = iv.state AND j.ts >= iv.valid_from AND (iv.valid_to IS NULL OR j.ts < iv.valid_to)
+        WHERE iv.state IS NULL)
+SELECT g.* FROM g WHERE area_code IN (SELECT area_code FROM closed)
+  AND area_code NOT IN (SELECT area_code FROM unc) AND area_code IN (SELECT area_code FROM a WHERE passed)"""
+
+
+INGEST_MONTH_SQL = _ingest_sql()
+
+
+def _backfill_sql() -> str:
+    from gale.plans.exploration import MONTH_CLOSED_CHECK_SQL, audit_sql
+    mons = "SELECT DISTINCT substr(din_instante, 1, 7) AS m FROM plant_readings"
+    rng = f"""SELECT min(m) AS lo, (SELECT max(m) FROM ({mons}) WHERE m < (SELECT max(m) FROM ({mons}))) AS hi
+              FROM ({mons})"""
+    local = "strftime(ts - INTERVAL 3 HOUR, '%Y-%m')"
+    nmon = "(SELECT datediff('month', strptime(lo || '-01', '%Y-%m-%d'), strptime(hi || '-01', '%Y-%m-%d')) + 1 FROM r)"
+    g = f"""SELECT f.* FROM ({FEATURE_TABLE_SQL}) f, ({rng}) r WHERE strftime(f.ts - INTERVAL 3 HOUR, '%Y-%m')
+            BETWEEN r.lo AND r.hi"""
+    return f"""WITH r AS ({rng}), g AS ({g}), a AS ({audit_sql(g)}),
+closed AS (SELECT area_code FROM ({MONTH_CLOSED_CHECK_SQL}) c, r WHERE c.month BETWEEN r.lo AND r.hi AND closed
+           GROUP BY area_code HAVING count(*) = {nmon}),
+j AS (SELECT w.area_code, count(DISTINCT strftime(w.ts - INTERVAL 3 HOUR, '%Y-%m')) AS n
+      FROM ({weather.WEATHER_LANDING_SQL}) w JOIN ({readings.HOURLY_ROLLUP_SQL}) h USING (area_code, ts), r
+      WHERE strftime(w.ts - INTERVAL 3 HOUR, '%Y-%m') BETWEEN r.lo AND r.hi GROUP BY w.area_code)
+SELECT g.* FROM g WHERE area_code IN (SELECT area_code FROM closed)
+  AND area_code IN (SELECT area_code FROM j WHERE n = {nmon}) AND area_code IN (SELECT area_code FROM a WHERE passed)"""
+
+
+HISTORICAL_BACKFILL_SQL = _backfill_sql()

@@ -40,20 +40,22 @@ def require_utc(spark: SparkSession) -> None:
         raise ValueError(f"spark.sql.session.timeZone must be UTC, not {zone!r}")
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``."""
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder named by ``spark.checkpoint.dir`` (None when the session names none)."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
-        raise ValueError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        return None
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder so lost executors never replay its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` in the shared checkpoint folder, so a lost executor re-reads it instead of
+    replaying its whole lineage; without a configured folder the rows are cached instead."""
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.cache()

@@ -1,9 +1,21 @@
 from pyspark.sql import functions as F
 
+import pytest
+
 from conftest import data_root
+from oracle import compare, duck
 from gale.plans import gold
 
 
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", [(gold.ingest_month, gold.INGEST_MONTH_SQL),
+                                       (gold.historical_backfill, gold.HISTORICAL_BACKFILL_SQL)],
+                         ids=["ingest_month", "historical_backfill"])
+def test_ingestion_matches_duckdb(spark, sf, query, sql):
+    root = data_root(sf)
+    compare(query(spark, root), duck(root), sql, ["area_code", "ts"])
+
+
 def test_ingest_month_replaces_and_rejects(spark, scratch_dir):
     root = data_root("sf0.01")
     rows, rejected = gold.ingest_month_rows(spark, root, 2026, 9)
