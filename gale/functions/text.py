@@ -11,9 +11,16 @@ EDGE_SPACE = r"^\s+|\s+$"
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 
 
+# White-space characters removed around free-text labels and numbers (space, tab, newlines, feeds).
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip(c: Column | str) -> Column:
-    """Remove surrounding white space (tabs and newlines too, unlike ``trim``)."""
-    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, EDGE_SPACE, "")
+    """Remove surrounding white space (tabs and newlines too, not only spaces).
+
+    A character-set trim, several times cheaper than a regular expression on every row.
+    """
+    return F.trim(F.col(c) if isinstance(c, str) else c, F.lit(WHITE_SPACE))
 
 
 def canon(c: Column | str) -> Column:
@@ -22,7 +29,7 @@ def canon(c: Column | str) -> Column:
 
 
 # Exact type of parsed generation values: sums are exact and independent of row order.
-READING_DECIMAL = "decimal(38,9)"
+READING_DECIMAL = "decimal(18,9)"
 
 
 def decimal_comma_as_point(c: Column | str, to: str = READING_DECIMAL) -> Column:

@@ -20,33 +20,39 @@ WIND_TYPE = "EOLIELÉTRICA"
 READING_COLUMNS = ["din_instante", "nom_estado", "nom_tipousina", "ceg", "val_geracao", "arquivo_mes", "dat_carga"]
 
 
-def first_landed(readings: DataFrame, keys: tuple[str, ...] = ("ceg", "din_instante"),
-                 carry: tuple[str, ...] = ()) -> DataFrame:
-    """One row per ``keys``: the earliest monthly file wins, then the earliest landing time.
+def landing_order() -> F.Column:
+    """One 64-bit key ordering copies of a reading: its monthly file first, then its landing second."""
+    month = F.regexp_replace("arquivo_mes", "-", "").try_cast("long")
+    return month * F.lit(1 << 32) + F.unix_seconds("dat_carga")
 
-    Rows still tied are exact copies. ``min`` of a struct is a partial aggregate, so repeats
-    collapse map-side before the shuffle.
-    """
-    order = ["arquivo_mes", "dat_carga", "val_geracao", *carry]
-    picked = F.min(F.struct(*order)).alias("_w")
-    return readings.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in order])
+
+def area_id(c: str = "area_code") -> F.Column:
+    """A 64-bit id of an area code, so repeat resolution carries only fixed-width values."""
+    return F.xxhash64(F.col(c))
 
 
 def wind_readings(readings: DataFrame, areas: DataFrame, plant_type: str = WIND_TYPE,
                   offset: str = READINGS_OFFSET) -> DataFrame:
-    """Kept wind readings: one per plant and local hour, with ``area_code``, UTC ``ts`` and parsed ``value``."""
-    dim = areas.select(canon("nom_estado").alias("_estado"), "area_code")
+    """Kept wind readings: one per plant and local hour, with ``area_code``, UTC ``ts`` and parsed ``value``.
+
+    Of the copies of a plant-hour the earliest file wins, then the earliest landing (rows of
+    one file, plant and hour are copies). ``min_by`` over fixed-width values (exact decimal,
+    64-bit area id, 64-bit order) keeps the resolution a hash aggregate with map-side partial
+    aggregation, so a hot plant or area never needs a sort of the raw rows.
+    """
+    dim = areas.select(canon("nom_estado").alias("_estado"), area_id().alias("_aid"))
     kept = (readings
             .where(canon("nom_tipousina") == F.lit(plant_type))
             .withColumn("_estado", canon("nom_estado"))
-            .join(dim, "_estado")
-            .drop("_estado"))
-    first = first_landed(kept, carry=("area_code",))
-    return first.select(
+            .join(dim, "_estado"))
+    order = landing_order()
+    first = kept.groupBy("ceg", "din_instante").agg(
+        F.min_by(decimal_comma_as_point("val_geracao"), order).alias("value"),
+        F.min_by("_aid", order).alias("_aid"))
+    names = areas.select(area_id().alias("_aid"), "area_code")
+    return first.join(names, "_aid").select(
         "area_code", "ceg", "din_instante",
-        local_text_to_utc("din_instante", offset).alias("ts"),
-        decimal_comma_as_point("val_geracao").alias("value"),
-    )
+        local_text_to_utc("din_instante", offset).alias("ts"), "value")
 
 
 def complete_rollup(kept: DataFrame, keys: tuple[str, ...] = ("area_code",)) -> DataFrame:
@@ -143,7 +149,7 @@ SELECT area_code, ceg, din_instante,
        strptime(din_instante, '%Y-%m-%d %H:%M:%S') + INTERVAL 3 HOUR AS ts,
        CASE WHEN regexp_full_match(replace(regexp_replace(val_geracao, '^\s+|\s+$', '', 'g'), ',', '.'),
                                    '-?[0-9]+(\.[0-9]+)?')
-            THEN CAST(replace(regexp_replace(val_geracao, '^\s+|\s+$', '', 'g'), ',', '.') AS DECIMAL(38, 9))
+            THEN TRY_CAST(replace(regexp_replace(val_geracao, '^\s+|\s+$', '', 'g'), ',', '.') AS DECIMAL(18, 9))
        END AS value
 FROM (
   SELECT p.*, a.area_code,
