@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gale.functions.timecols import LOCAL_TZ, local_day, local_month, month_bounds, month_end_utc, month_start_utc
+from gale.sources.readings import HOURLY_ROLLUP_SQL
 
 def _hour() -> F.Column:
     return F.make_dt_interval(F.lit(0), F.lit(1))
@@ -130,3 +131,11 @@ def expanding_folds(train: DataFrame, keys: list[str], k: int = 3) -> DataFrame:
         *keys, F.col("block").alias("fold"), F.col("train_rows").cast("long").alias("train_rows"),
         "train_start", "train_end", F.col("rows").alias("valid_rows"),
         F.col("lo").alias("valid_start"), F.col("hi").alias("valid_end"))
+
+
+# DuckDB statement of month closure over the hourly rollup, on the landed tables registered as views.
+MONTH_CLOSED_CHECK_SQL = f"""
+SELECT area_code, strftime(ts - INTERVAL 3 HOUR, '%Y-%m') AS month, max(ts) AS last_ts, count(*) AS hours,
+       max(ts) >= min(date_trunc('month', ts - INTERVAL 3 HOUR) + INTERVAL 1 MONTH + INTERVAL 2 HOUR) AS closed
+FROM ({HOURLY_ROLLUP_SQL}) GROUP BY ALL
+"""

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from gale.functions.features import NUMERIC_GOLD
 from gale.operators import audit, periods, sampling, stats
+from gale.operators.audit import audit_sql, gap_runs_sql
+from gale.operators.periods import MONTH_CLOSED_CHECK_SQL
 from gale.operators.windows import gap_runs as _gap_runs
 from gale.plans.gold import FEATURE_TABLE_SQL, feature_table
 from gale.sources import capacity, readings
@@ -173,16 +175,6 @@ SELECT area_code, ts, (ts - INTERVAL 3 HOUR)::DATE AS local_day, strftime(ts - I
 FROM g
 """
 
-def gap_runs_sql(gold_sql: str) -> str:
-    """DuckDB gap runs of any gold statement."""
-    return f"""WITH g AS ({gold_sql}), l AS (
-  SELECT area_code, ts, lag(ts) OVER (PARTITION BY area_code ORDER BY ts) AS prev FROM g)
-SELECT area_code, prev + INTERVAL 1 HOUR AS gap_start, ts - INTERVAL 1 HOUR AS gap_end,
-       ((epoch(ts) - epoch(prev)) / 3600 - 1)::BIGINT AS missing_hours
-FROM l WHERE prev IS NOT NULL AND ts - prev > INTERVAL 1 HOUR
-"""
-
-
 GAP_RUNS_SQL = gap_runs_sql(FEATURE_TABLE_SQL)
 
 WINDOW_DESCRIPTION_SQL = f"""{_G}, m AS (
@@ -197,11 +189,6 @@ SELECT area_code, month, rows, start_ts, end_ts,
 FROM m
 """
 
-MONTH_CLOSED_CHECK_SQL = f"""
-SELECT area_code, strftime(ts - INTERVAL 3 HOUR, '%Y-%m') AS month, max(ts) AS last_ts, count(*) AS hours,
-       max(ts) >= min(date_trunc('month', ts - INTERVAL 3 HOUR) + INTERVAL 1 MONTH + INTERVAL 2 HOUR) AS closed
-FROM ({readings.HOURLY_ROLLUP_SQL}) GROUP BY ALL
-"""
 
 REPEATABLE_SAMPLE_SQL = f"""{_G}, h AS (
   SELECT area_code, ts, md5('42|' || area_code || '|' || strftime(ts, '%Y-%m-%d %H:%M:%S')) AS h FROM g)
@@ -210,37 +197,6 @@ SELECT area_code, ts, sample_rank::INTEGER AS sample_rank FROM (
 WHERE sample_rank <= 1000
 """
 
-def audit_sql(gold_sql: str) -> str:
-    """DuckDB audit summary of any gold statement."""
-    return f"""WITH g AS ({gold_sql}), iv AS ({capacity.CAPACITY_INTERVALS_SQL}),
-a AS (SELECT g.*, iv.capacity_mw AS asof_cap, iv.state IS NOT NULL AS covered FROM g LEFT JOIN iv
-      ON g.area_code = iv.state AND g.ts >= iv.valid_from AND (iv.valid_to IS NULL OR g.ts < iv.valid_to)),
-f AS (SELECT state, min(available_from) AS first_capacity_date FROM iv GROUP BY state),
-gp AS ({gap_runs_sql(gold_sql)}),
-gs AS (SELECT area_code, sum(missing_hours) AS missing_timestamps, count(*) AS gap_count FROM gp GROUP BY area_code),
-s AS (
-  SELECT area_code, count(*) AS rows, min(ts) AS start_ts, max(ts) AS end_ts, count(DISTINCT ts) AS d,
-    count(*) FILTER (WHERE temperature_2m IS NULL OR wind_speed_100m IS NULL OR wind_direction_100m IS NULL
-      OR wind_temp_ratio IS NULL OR hour_sin IS NULL OR hour_cos IS NULL OR month_sin IS NULL OR month_cos IS NULL
-      OR wind_speed_roll_mean_3h IS NULL OR capacity_mw IS NULL OR target_fc IS NULL) AS nulls,
-    count(*) FILTER (WHERE wind_generation_mw < 0) AS neg, count(*) FILTER (WHERE capacity_mw <= 0) AS cap,
-    count(*) FILTER (WHERE target_fc < 0 OR target_fc > 1) AS rng,
-    max(abs(target_fc - CASE WHEN capacity_mw = 0 THEN NULL
-                             ELSE least(greatest(wind_generation_mw / capacity_mw, 0), 1) END)) AS md,
-    count(*) FILTER (WHERE NOT covered) AS unc,
-    count(*) FILTER (WHERE asof_cap IS NULL OR asof_cap <> capacity_mw) AS capdiff,
-    arg_max(capacity_mw, ts) AS last_capacity_mw, min(target_fc) AS target_fc_min, max(target_fc) AS target_fc_max
-  FROM a GROUP BY area_code)
-SELECT s.area_code,
-  (s.rows = s.d AND nulls = 0 AND neg = 0 AND cap = 0 AND rng = 0 AND unc = 0 AND capdiff = 0
-   AND coalesce(md <= 1e-12, false)) AS passed,
-  s.rows, s.start_ts, s.end_ts, coalesce(gs.missing_timestamps, 0)::BIGINT AS missing_timestamps,
-  coalesce(gs.gap_count, 0)::BIGINT AS gap_count, 9 AS feature_count, f.first_capacity_date, s.last_capacity_mw,
-  s.target_fc_min, s.target_fc_max, s.md AS max_target_reconstruction_diff
-FROM s LEFT JOIN gs USING (area_code) LEFT JOIN f ON s.area_code = f.state
-"""
-
-
 SNAPSHOT_AUDIT_SQL = audit_sql(FEATURE_TABLE_SQL)
 
 

@@ -258,7 +258,8 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _ingest_sql(year: int = 2026, month: int = 9) -> str:
-    from gale.plans.exploration import MONTH_CLOSED_CHECK_SQL, audit_sql
+    from gale.operators.audit import audit_sql
+    from gale.operators.periods import MONTH_CLOSED_CHECK_SQL
     label = f"{year:04d}-{month:02d}"
     span = f"strftime(ts - INTERVAL 3 HOUR, '%Y-%m') = '{label}'"
     g = gold_sql(weather.WEATHER_LANDING_SQL, readings.HOURLY_ROLLUP_SQL, span)
@@ -277,7 +278,8 @@ INGEST_MONTH_SQL = _ingest_sql()
 
 
 def _backfill_sql() -> str:
-    from gale.plans.exploration import MONTH_CLOSED_CHECK_SQL, audit_sql
+    from gale.operators.audit import audit_sql
+    from gale.operators.periods import MONTH_CLOSED_CHECK_SQL
     mons = "SELECT DISTINCT substr(din_instante, 1, 7) AS m FROM plant_readings"
     rng = f"""SELECT min(m) AS lo, (SELECT max(m) FROM ({mons}) WHERE m < (SELECT max(m) FROM ({mons}))) AS hi
               FROM ({mons})"""
@@ -296,3 +298,17 @@ SELECT g.* FROM g WHERE area_code IN (SELECT area_code FROM closed)
 
 
 HISTORICAL_BACKFILL_SQL = _backfill_sql()
+
+
+def ensure_features(df: DataFrame, checkpoints: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Keep stored features when all nine and capacity are present (their rolling context survives);
+    otherwise attach capacity and build the features from the weather columns given."""
+    from gale.functions.features import FEATURES
+    keys = keys or ["area_code"]
+    if all(c in df.columns for c in [*FEATURES, "capacity_mw"]):
+        return df
+    base = df.drop(*[c for c in [*FEATURES[3:], "capacity_mw", "target_fc"] if c in df.columns])
+    cap = attach_capacity(base, capacity.capacity_intervals(checkpoints)).drop("available_from", "edition", "covered")
+    if "wind_generation_mw" not in cap.columns:
+        cap = cap.withColumn("wind_generation_mw", F.lit(None).cast("double"))
+    return add_features(cap.withColumn("target_fc", capacity_factor()), keys).select(*GOLD_COLUMNS)

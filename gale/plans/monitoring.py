@@ -436,3 +436,16 @@ def diagnose(spark: SparkSession, root: str, execution_id: str = EXECUTION_ID) -
 def diagnose_monitoring(spark: SparkSession, root: str) -> DataFrame:
     """Daily errors per area on both the reference (OOT) and the current window."""
     return diagnose(spark, root)["daily"]
+
+
+def partial_snapshot_job(spark: SparkSession, root: str, out: str, start_day: str = START_DAY,
+                         end_day: str = END_DAY, weather_only: bool = False) -> dict:
+    """Build the partial snapshot, audit its rows that have truth, and write it under its date range."""
+    from gale.operators.audit import audit_gold
+    rows = partial_snapshot(spark, root, start_day, end_day, weather_only)
+    path = f"{out}/partial_{start_day}_{end_day}"
+    rows.write.mode("overwrite").parquet(path)
+    written = spark.read.parquet(path)
+    observed = written.where(F.col("wind_generation_mw").isNotNull())
+    audit = audit_gold(observed, load_checkpoints(spark, root), KEYS)
+    return {"path": path, "rows": written.count(), "audit": [r.asDict() for r in audit.collect()]}
