@@ -216,7 +216,7 @@ def write_gold(rows: DataFrame, path: str, replace_months: bool = True) -> None:
     """Write gold rows partitioned by local month, sorted by area and hour within each file.
 
     With ``replace_months`` only the months present in ``rows`` are replaced (dynamic partition
-    overwrite), so rerunning a month never duplicates it.
+    overwrite), so rerunning a month never duplicates it; otherwise the folder must be new.
     """
     from gale.functions.timecols import local_month
     spark = rows.sparkSession
@@ -224,7 +224,7 @@ def write_gold(rows: DataFrame, path: str, replace_months: bool = True) -> None:
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic" if replace_months else "static")
     try:
         (rows.withColumn("month", local_month("ts")).repartition("month").sortWithinPartitions("area_code", "ts")
-         .write.mode("overwrite").partitionBy("month").parquet(path))
+         .write.mode("overwrite" if replace_months else "errorifexists").partitionBy("month").parquet(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 

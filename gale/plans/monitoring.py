@@ -362,13 +362,14 @@ def batch_monitoring(spark: SparkSession, root: str) -> DataFrame:
 
 def write_monitoring_run(run: dict[str, DataFrame], out: str, execution_id: str) -> str:
     """Write a run under ``out/execution_id``: drift first, then hourly and daily tables (Parquet and
-    CSV), and the summary last, so a summary never exists without its tables."""
+    CSV), and the summary last, so a summary never exists without its tables. A run is written once:
+    an existing run folder is an error."""
     base = f"{out}/{execution_id}"
-    run["feature_drift"].write.mode("overwrite").parquet(f"{base}/feature_drift")
+    run["feature_drift"].write.mode("errorifexists").parquet(f"{base}/feature_drift")
     for name in ("hourly", "daily"):
-        run[name].write.mode("overwrite").parquet(f"{base}/{name}")
-        run[name].write.mode("overwrite").option("header", True).csv(f"{base}/{name}_csv")
-    run["summary"].coalesce(1).write.mode("overwrite").json(f"{base}/summary")
+        run[name].write.mode("errorifexists").parquet(f"{base}/{name}")
+        run[name].write.mode("errorifexists").option("header", True).csv(f"{base}/{name}_csv")
+    run["summary"].coalesce(1).write.mode("errorifexists").json(f"{base}/summary")
     return base
 
 
@@ -444,7 +445,7 @@ def partial_snapshot_job(spark: SparkSession, root: str, out: str, start_day: st
     from gale.operators.audit import audit_gold
     rows = partial_snapshot(spark, root, start_day, end_day, weather_only)
     path = f"{out}/partial_{start_day}_{end_day}"
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
     written = spark.read.parquet(path)
     observed = written.where(F.col("wind_generation_mw").isNotNull())
     audit = audit_gold(observed, load_checkpoints(spark, root), KEYS)

@@ -58,7 +58,7 @@ def write_split(spark: SparkSession, root: str, out: str, oot_year: int = OOT_YE
     for side in ("TRAIN", "OOT"):
         part = rows.where(F.col("split") == side).drop("split")
         report["audits"][side] = [r.asDict() for r in audit_gold(part, cps, KEYS).collect()]
-        part.write.mode("overwrite").parquet(f"{out}/{side.lower()}_{label}")
+        part.write.mode("errorifexists").parquet(f"{out}/{side.lower()}_{label}")
     status = periods.split_status(gold, KEYS, oot_year, oot_month, window_months)
     report["refused"] = {r.area_code: r.status for r in status.where(F.col("status") != "OK").collect()}
     rows.unpersist()

@@ -151,7 +151,7 @@ def capacity_event_totals(spark: SparkSession, root: str) -> DataFrame:
 def write_capacity_events(spark: SparkSession, root: str, out: str) -> dict:
     """Write the events table with its drop and rejection reports; return the reports."""
     events, dropped, rejected = capacity_events(load(spark, root, "capacity_pages"))
-    events.write.mode("overwrite").parquet(f"{out}/capacity_events")
+    events.write.mode("errorifexists").parquet(f"{out}/capacity_events")
     return {"dropped": {r.drop_reason: r.records for r in dropped.collect()},
             "rejected_states": [r.request_state for r in rejected.collect()]}
 

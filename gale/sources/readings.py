@@ -136,11 +136,18 @@ def readings_batch_merge(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_merged_readings(merged: DataFrame, path: str) -> None:
-    """Write merged readings partitioned by local month; a rerun replaces the table."""
-    (merged.withColumn("month", F.substring("din_instante", 1, 7))
-     .repartition("month")
-     .sortWithinPartitions("ceg", "din_instante")
-     .write.mode("overwrite").partitionBy("month").parquet(path))
+    """Write merged readings partitioned by local month; a rerun replaces exactly the months it
+    writes (dynamic partition overwrite), so rerunning over the same files gives the same table."""
+    spark = merged.sparkSession
+    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        (merged.withColumn("month", F.substring("din_instante", 1, 7))
+         .repartition("month")
+         .sortWithinPartitions("ceg", "din_instante")
+         .write.mode("overwrite").partitionBy("month").parquet(path))
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
 
 # DuckDB statement of the same results, over the landed tables registered as views.

@@ -94,11 +94,11 @@ def weather_landing(spark: SparkSession, root: str, since_epoch: int | None = No
 
 
 def write_weather(spark: SparkSession, root: str, out: str) -> dict:
-    """Write the hourly weather table and both quarantines under ``out``; return their row counts."""
+    """Write the hourly weather table and both quarantines under a new folder ``out``; return their row counts."""
     good, bad, ragged = land_weather(load(spark, root, "weather_payloads", PAYLOAD_COLUMNS))
-    good.write.mode("overwrite").parquet(f"{out}/weather_hourly")
-    bad.write.mode("overwrite").parquet(f"{out}/weather_quarantine_hours")
-    ragged.write.mode("overwrite").parquet(f"{out}/weather_quarantine_payloads")
+    good.write.mode("errorifexists").parquet(f"{out}/weather_hourly")
+    bad.write.mode("errorifexists").parquet(f"{out}/weather_quarantine_hours")
+    ragged.write.mode("errorifexists").parquet(f"{out}/weather_quarantine_payloads")
     read = spark.read.parquet
     return {name: read(f"{out}/{name}").count()
             for name in ("weather_hourly", "weather_quarantine_hours", "weather_quarantine_payloads")}

@@ -33,3 +33,15 @@ def test_monitoring_run_writes_and_reconciles(spark, scratch_dir):
     model_version = run["summary"].first().model_version
     checks = monitoring.reconcile_stored_run(spark, base, "run-test", model_version).collect()
     assert checks and all(c.ok for c in checks), [c for c in checks if not c.ok][:5]
+
+
+def test_merged_readings_rerun_gives_same_table(spark, scratch_dir):
+    from gale.sources import readings
+    root = data_root("sf0.001")
+    merged = readings.readings_batch_merge(spark, root)
+    path = f"{scratch_dir}/merged"
+    readings.write_merged_readings(merged, path)
+    readings.write_merged_readings(merged, path)
+    back = spark.read.parquet(path).drop("month")
+    assert back.count() == merged.count()
+    assert back.exceptAll(merged.select(*back.columns)).count() == 0
