@@ -242,3 +242,34 @@ def test_registry_units_and_dialects(spark):
     assert got == [(1, "1", 4.5, dt.date(2024, 3, 7)), (2, "02", 4.5, dt.date(2024, 3, 7))]
     assert {r.drop_reason: r.records for r in dropped.collect()} == {"null_date": 1}
     assert rejected.count() == 0
+
+
+@pytest.mark.parametrize("full_month,truth,data_drift,perf_drift,requested,expected", [
+    (False, "AVAILABLE", True, True, True, False),
+    (True, "PARTIAL_GROUND_TRUTH", True, True, True, False),
+    (True, "AVAILABLE", False, False, True, False),
+    (True, "AVAILABLE", True, False, False, False),
+    (True, "AVAILABLE", False, True, True, True),
+])
+def test_retrain_decision_table(spark, full_month, truth, data_drift, perf_drift, requested, expected):
+    hours = 720 if full_month else 100
+    part = spark.createDataFrame([("BA", T(2026, 9, 1, 3) + dt.timedelta(hours=i)) for i in range(hours)],
+                                 "area_code string, ts timestamp")
+    dd = spark.createDataFrame([("BA", data_drift)], "area_code string, drift boolean")
+    perf = spark.createDataFrame([("BA", truth, perf_drift)], "area_code string, status string, drift boolean")
+    model = LinearModel(1, "m", 1, ("x",), (0.0,), 0.0, trained_to=T(2026, 8, 1, 3))
+    r = monitoring.decide_retrain(part, dd, perf, model, requested).first()
+    assert r.retrain == expected
+    assert r.eligible == (full_month and truth == "AVAILABLE")
+    assert not r.overlap_error
+
+
+def test_retrain_refuses_a_window_inside_training(spark):
+    part = spark.createDataFrame([("BA", T(2026, 9, 1, 3) + dt.timedelta(hours=i)) for i in range(720)],
+                                 "area_code string, ts timestamp")
+    dd = spark.createDataFrame([("BA", True)], "area_code string, drift boolean")
+    perf = spark.createDataFrame([("BA", "AVAILABLE", True)], "area_code string, status string, drift boolean")
+    # a window starting exactly at the training end counts as overlapping
+    model = LinearModel(1, "m", 1, ("x",), (0.0,), 0.0, trained_to=T(2026, 9, 1, 3))
+    r = monitoring.decide_retrain(part, dd, perf, model, True).first()
+    assert r.overlap_error and not r.retrain
