@@ -36,10 +36,23 @@ def build_session(app: str = "gale", master: str | None = None, conf: dict | Non
 def require_utc(spark: SparkSession) -> None:
     """Instants are read and formatted in the session zone; the library needs it to be UTC."""
     zone = spark.conf.get("spark.sql.session.timeZone")
-    if zone not in ("UTC", "Etc/UTC", "Z", "+00:00"):
+    if not _always_utc(zone):
         raise ValueError(f"spark.sql.session.timeZone must be UTC, not {zone!r}")
 
 
+def _always_utc(zone: str) -> bool:
+    """True for zone names or offsets that are UTC+0 all year (UTC, Etc/UTC, GMT, Z, +00:00, ...)."""
+    if zone in ("Z", "+00:00", "-00:00", "+00", "UTC", "Etc/UTC"):
+        return True
+    try:
+        from datetime import datetime
+        from zoneinfo import ZoneInfo
+        tz = ZoneInfo(zone)
+    except Exception:
+        return False
+    return all(datetime(2026, m, 1, tzinfo=tz).utcoffset().total_seconds() == 0 for m in (1, 7))
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder named by ``spark.checkpoint.dir`` (None when the session names none)."""
     sc = spark.sparkContext
