@@ -53,6 +53,23 @@ def _always_utc(zone: str) -> bool:
     return all(datetime(2026, m, 1, tzinfo=tz).utcoffset().total_seconds() == 0 for m in (1, 7))
 
 
+def make_importable(spark: SparkSession) -> None:
+    """Let Python workers import this package when it is not installed where they run.
+
+    Adds the package's parent folder to the ``PYTHONPATH`` that the SparkContext hands to its
+    Python workers (Arrow UDFs, ``applyInPandas``, ``mapInPandas``). On a cluster, install the
+    package on the executors or ship it with ``--py-files`` instead.
+    """
+    import os
+
+    import gale
+    parent = os.path.dirname(os.path.dirname(os.path.abspath(gale.__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if parent not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([*paths, parent])
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder named by ``spark.checkpoint.dir`` (None when the session names none)."""
     sc = spark.sparkContext
