@@ -15,6 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gale.session import make_importable
+
+
 # MacKinnon (1994) p-value approximation, constant-only regression, one variable: tau bounds and
 # the normal-quantile polynomials below and above tau_star (coefficients of 1, t, t², t³).
 TAU_STAR, TAU_MIN, TAU_MAX = -1.61, -18.83, 2.74
@@ -84,6 +87,7 @@ def _solve_area(pdf: pd.DataFrame, width: int, alpha: float) -> pd.DataFrame:
 
 def adf_test(df: DataFrame, value: str, alpha: float = 0.05) -> DataFrame:
     """ADF statistic, chosen lag, p-value and critical values of ``value`` per area, in time order."""
+    make_importable(df.sparkSession)
     w = Window.partitionBy("area_code").orderBy("ts")
     base = df.where(F.col(value).isNotNull()).select("area_code", "ts", F.col(value).cast("double").alias("y"))
     base = base.withColumn("t", F.row_number().over(w) - 1).withColumn(

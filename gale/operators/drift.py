@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gale.functions.dist import chi2_sf_udf, kolmogorov_q_udf
+from gale.session import make_importable
 
 
 def _long(df: DataFrame, keys: list[str], features: list[str]) -> DataFrame:
@@ -28,6 +29,7 @@ def feature_drift(reference: DataFrame, current: DataFrame, keys: list[str], fea
     Larger samples: Wasserstein-1 over the reference population std, or the base-2
     Jensen-Shannon distance of value frequencies, drifted at ``threshold`` or more.
     """
+    make_importable(reference.sparkSession)
     ref = _long(reference, keys, features)
     cur = _long(current, keys, features)
     both = ref.select(*keys, "feature", "value", F.lit(1).alias("_r"), F.lit(0).alias("_c")).unionByName(

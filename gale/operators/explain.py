@@ -16,6 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gale.session import make_importable
+
+
 
 def tree_arrays(model) -> list[dict]:
     """Flatten each tree of a fitted MLlib tree ensemble into node arrays, with its weight."""
@@ -82,6 +85,7 @@ def shapley(trees: list[dict], x: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
 
 def attributions(rows: DataFrame, model, features: list[str], keys: list[str]) -> DataFrame:
     """Long table ``(keys, ts, feature, shap_value, base_value, prediction)`` for every row of ``rows``."""
+    make_importable(rows.sparkSession)
     trees = rows.sparkSession.sparkContext.broadcast(tree_arrays(model))
     feats = list(features)
 

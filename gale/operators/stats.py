@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gale.functions.dist import chi2_sf_udf
+from gale.session import make_importable
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -119,6 +120,7 @@ def seasonal_profile(df: DataFrame, keys: list[str], months: tuple[int, ...] = (
 
 def kruskal_wallis(df: DataFrame, keys: list[str], value: str, group: Column, alpha: float = 0.05) -> DataFrame:
     """Tie-corrected Kruskal-Wallis H across groups per series, with its chi-square p-value."""
+    make_importable(df.sparkSession)
     base = df.where(F.col(value).isNotNull()).select(*keys, "ts", value, group.alias("_g"))
     ranked = average_ranks(base, keys, value, "_r")
     per_group = ranked.groupBy(*keys, "_g").agg(F.count(F.lit(1)).alias("_n"), F.sum("_r").alias("_R"))
