@@ -116,10 +116,13 @@ def word_values(data: np.ndarray, bounds: np.ndarray, space: np.ndarray = _SPACE
     if not len(data):
         return np.zeros(0, U64), np.zeros_like(bounds)
     inside = ~space[data]
-    before, after = np.r_[False, inside[:-1]], np.r_[inside[1:], False]
-    inner = bounds[(bounds > 0) & (bounds < len(data))]
-    before[inner], after[inner - 1] = False, False
-    starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+    edge = np.empty(len(data) + 1, bool)  # a word starts or ends before this byte
+    edge[0], edge[-1] = inside[0], inside[-1]
+    np.not_equal(inside[1:], inside[:-1], out=edge[1:-1])
+    joined = bounds[(bounds > 0) & (bounds < len(data))]
+    joined = np.unique(joined[inside[joined] & inside[joined - 1]])  # one text's last word touches the next one's first
+    at = np.sort(np.r_[np.flatnonzero(edge), joined, joined])
+    starts, ends = at[0::2], at[1::2]
     return range_hashes(_BYTE_VALUES[data], starts, ends), np.searchsorted(starts, bounds)
 
 
