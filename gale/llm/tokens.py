@@ -205,12 +205,13 @@ def decode_tokens(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
 
 def tokenizer_path(folder: str | None = None) -> str:
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS)
+    """Address of the rank file in a local folder, by default the one that TOKENIZER_DIR names."""
+    return "file://" + os.path.join(os.path.abspath(folder or os.environ["TOKENIZER_DIR"]), RANKS)
 
 
 def document_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, the number of its tokens and digests of its ids and of the bytes that they decode to."""
-    ranks = read_ranks(spark, "file://" + os.path.abspath(tokenizer_path(tokenizer_dir)))
+    ranks = read_ranks(spark, tokenizer_path(tokenizer_dir))
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     # The text is not needed beside its ids.
     tokens = decode_tokens(encode_tokens(docs, ranks).drop("text"), ranks)
