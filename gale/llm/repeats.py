@@ -28,10 +28,10 @@ def with_keys(docs: DataFrame) -> DataFrame:
 
 
 def later_texts(docs: DataFrame) -> DataFrame:
-    """``doc, part`` of texts that also stand, whole, under a smaller id."""
+    """Per ``doc``, the ``part`` of each text that also stands, whole, under a smaller id, as ``copies``."""
     keyed = docs.select("doc", "part", F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("digest"))
     first = keyed.groupBy("digest").agg(F.min("doc").alias("first"))
-    return keyed.join(first, "digest").where(F.col("doc") > F.col("first")).select("doc", "part").distinct()
+    return keyed.join(first, "digest").where(F.col("doc") > F.col("first")).groupBy("doc").agg(F.collect_set("part").alias("copies"))
 
 
 def anchor_rows(values_of: Callable, width: int, gram: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -132,14 +132,15 @@ def _cut(width: int, names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], I
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, total, removed, spans = [], [], [], []
-            for text, runs, copy in zip(*(batch.column(c) for c in ("text", "runs", "copy"))):
+            for text, part, runs, copies in zip(*(batch.column(c) for c in ("text", "part", "runs", "copies"))):
                 data = (text.as_py() or "").encode()
                 total.append(len(data))
                 gone = np.zeros(len(data), bool)
-                if copy.as_py() and len(data) >= width:
+                if len(data) >= width and part.as_py() in (copies.as_py() or ()):
                     gone[:] = True
                 elif runs.is_valid:
-                    start, count = (runs.values.field(i).to_numpy() for i in (0, 1))
+                    parts, start, count = (runs.values.field(i).to_numpy() for i in range(3))
+                    start, count = start[parts == part.as_py()], count[parts == part.as_py()]
                     edges = np.zeros(len(data) + 1, np.int32)
                     np.add.at(edges, start, 1)
                     np.add.at(edges, start + count - 1 + width, -1)
@@ -171,10 +172,12 @@ def remove_repeated_strings(docs: DataFrame, width: int = 100, crowd: int = CROW
     own = docs.drop("kept_bytes", "n_bytes", "n_removed", "n_spans")
     names = {c: f"own_{i}" for i, c in enumerate(own.columns) if c not in ("doc_id", "text")}
     keyed = with_keys(own.withColumnsRenamed(names))
-    copies = later_texts(keyed).withColumn("copy", F.lit(True))
+    copies = later_texts(keyed)
     shared = repeated_anchors(keyed, byte_values, width, gram, within=True, crowd=crowd)
-    # Whole copies need no search: all they hold stands earlier.
-    marked = keyed.join(shared, "doc").join(copies, ["doc", "part"], "left_anti")
+    # Whole copies need no search: all they hold stands earlier. Every join with the texts is on "doc",
+    # so these are shuffled once.
+    marked = (keyed.join(shared, "doc").join(copies, "doc", "left")
+              .where(~F.coalesce(F.array_contains("copies", F.col("part")), F.lit(False))))
     stretches = marked.mapInArrow(_stretches(width, gram), "anchor long, doc long, part int, start long, stretch binary")
     runs = (stretches.repartition("anchor").sortWithinPartitions("anchor", "doc", "start", "part")
             .mapInArrow(_sort_suffixes(width), "doc long, part int, start long, starts long"))
@@ -183,8 +186,8 @@ def remove_repeated_strings(docs: DataFrame, width: int = 100, crowd: int = CROW
     first = single.groupBy("hash", "check").agg(F.min(F.struct("doc", "start")).alias("first"))
     later = (single.join(first, ["hash", "check"]).where(F.struct("doc", "start") > F.col("first"))
              .select("doc", "part", "start", F.lit(1).cast("long").alias("starts")))
-    found = runs.unionByName(later).groupBy("doc", "part").agg(F.collect_list(F.struct("start", "starts")).alias("runs"))
-    whole = keyed.join(found, ["doc", "part"], "left").join(copies, ["doc", "part"], "left")
+    found = runs.unionByName(later).groupBy("doc").agg(F.collect_list(F.struct("part", "start", "starts")).alias("runs"))
+    whole = keyed.join(found, "doc", "left").join(copies, "doc", "left")
     fields = [keyed.schema[names.get(c, c)] for c in own.columns]
     schema = T.StructType([*fields, T.StructField("kept_bytes", T.BinaryType()),
                            *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans"))])

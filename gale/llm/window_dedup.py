@@ -40,13 +40,14 @@ def _cut(width: int, names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], I
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, total, removed = [], [], []
-            for text, starts, copy in zip(*(batch.column(c) for c in ("text", "starts", "copy"))):
+            for text, part, starts, copies in zip(*(batch.column(c) for c in ("text", "part", "starts", "copies"))):
                 words = (text.as_py() or "").encode().split()
                 total.append(len(words))
-                if copy.as_py() and len(words) >= width:
+                if len(words) >= width and part.as_py() in (copies.as_py() or ()):
                     words = []
                 elif starts.is_valid:
-                    gone = covered(starts.values.to_numpy(), width, len(words))
+                    parts, at = (starts.values.field(i).to_numpy() for i in (0, 1))
+                    gone = covered(at[parts == part.as_py()], width, len(words))
                     words = [w for w, g in zip(words, gone.tolist()) if not g]
                 removed.append(total[-1] - len(words))
                 kept.append(b" ".join(words).decode())
@@ -74,12 +75,13 @@ def remove_repeated_windows(docs: DataFrame, width: int = 50) -> DataFrame:
     names = {c: f"own_{i}" for i, c in enumerate(own.columns) if c not in ("doc_id", "text")}
     keyed = with_keys(own.withColumnsRenamed(names))
     shared = repeated_anchors(keyed, word_values, width, min(GRAM, width), within=False)
-    copies = later_texts(keyed).withColumn("copy", F.lit(True))
+    copies = later_texts(keyed)
+    # Every join with the texts is on "doc", so these are shuffled once.
     windows = (keyed.join(shared, "doc").mapInArrow(_window_rows(width), "hash long, check int, doc long, part int, start int"))
     first = windows.groupBy("hash", "check").agg(F.min("doc").alias("first"))
     later = windows.join(first, ["hash", "check"]).where(F.col("doc") > F.col("first"))
-    starts = later.groupBy("doc", "part").agg(F.collect_list("start").alias("starts"))
-    marked = keyed.join(starts, ["doc", "part"], "left").join(copies, ["doc", "part"], "left")
+    starts = later.groupBy("doc").agg(F.collect_list(F.struct("part", "start")).alias("starts"))
+    marked = keyed.join(starts, "doc", "left").join(copies, "doc", "left")
     fields = [keyed.schema[names.get(c, c)] for c in own.columns]
     schema = T.StructType([*fields, T.StructField("kept_text", T.StringType()), T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType())])
