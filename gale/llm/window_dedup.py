@@ -77,7 +77,10 @@ def remove_repeated_windows(docs: DataFrame, width: int = 50) -> DataFrame:
     shared = repeated_anchors(keyed, word_values, width, min(GRAM, width), within=False)
     copies = later_texts(keyed)
     # Every join with the texts is on "doc", so these are shuffled once.
-    windows = (keyed.join(shared, "doc").mapInArrow(_window_rows(width), "hash long, check int, doc long, part int, start int"))
+    # Whole copies need no search: all they hold stands in their first one.
+    searched = (keyed.join(shared, "doc").join(copies, "doc", "left")
+                .where(~F.coalesce(F.array_contains("copies", F.col("part")), F.lit(False))))
+    windows = (searched.mapInArrow(_window_rows(width), "hash long, check int, doc long, part int, start int"))
     first = windows.groupBy("hash", "check").agg(F.min("doc").alias("first"))
     later = windows.join(first, ["hash", "check"]).where(F.col("doc") > F.col("first"))
     starts = later.groupBy("doc").agg(F.collect_list(F.struct("part", "start")).alias("starts"))
