@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -219,10 +220,12 @@ def fit_language(docs: DataFrame, per_language: int = 600, words: int = 60) -> L
     make_importable(docs.sparkSession)
     rows = docs.where("lang is not null and doc_id is not null").withColumn("draw", F.xxhash64("doc_id"))
     limits = (rows.select("lang", "draw").withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-              .where(F.col("place") <= per_language).groupBy("lang").agg(F.max("draw").alias("last"), F.max("place").alias("n")))
+              .where(F.col("place") <= per_language).groupBy("lang").agg(F.max("draw").alias("last")).collect())
+    # One row per language: as a filter it keeps the texts where they are.
+    drawn = reduce(or_, [(F.col("lang") == r["lang"]) & (F.col("draw") <= r["last"]) for r in limits], F.lit(False))
     tokens = F.filter(F.split("text", "[\\x20\\x09-\\x0D]+"), lambda w: w != "")
     start = F.pmod(F.col("draw"), F.greatest(F.lit(1), F.size("tokens") - words + 1)).cast("int") + 1
-    chosen = (rows.join(limits, "lang").where(F.col("draw") <= F.col("last")).withColumn("tokens", tokens).where(F.size("tokens") > 0)
+    chosen = (rows.where(drawn).withColumn("tokens", tokens).where(F.size("tokens") > 0)
               .select("lang", "draw", F.array_join(F.slice("tokens", start, words), " ").alias("passage")))
     found = sorted((r["draw"], r["lang"], r["passage"]) for r in chosen.collect())
     return train([r[2] for r in found], [r[1] for r in found]) if found else None
