@@ -51,6 +51,12 @@ def _fit(g: np.ndarray, cols: list[int], nobs: int):
     return beta, ssr, xx
 
 
+def _no_statistic(key: str, n: int) -> pd.DataFrame:
+    """A series that never changes, or is too short for its lags, has no statistic."""
+    return pd.DataFrame([{"area_code": key, "rows": n, "used_lag": None, "nobs": None, "adf_stat": None, "p_value": None,
+                          "crit_1pct": None, "crit_5pct": None, "crit_10pct": None, "stationary": None}])
+
+
 def _solve_area(pdf: pd.DataFrame, width: int, alpha: float) -> pd.DataFrame:
     key = pdf["area_code"].iloc[0]
     n = int(pdf["_n"].iloc[0])
@@ -85,6 +91,17 @@ def _solve_area(pdf: pd.DataFrame, width: int, alpha: float) -> pd.DataFrame:
                           "stationary": pv < alpha}])
 
 
+def _solve_or_none(pdf: pd.DataFrame, width: int, alpha: float) -> pd.DataFrame:
+    # Differences of a constant series are all zero: entry (0, 0) holds the sum of their squares.
+    moves = pdf.loc[(pdf["i"] == 0) & (pdf["j"] == 0), "v"].sum()
+    if moves > 0:
+        try:
+            return _solve_area(pdf, width, alpha)
+        except (np.linalg.LinAlgError, ZeroDivisionError, ValueError):
+            pass
+    return _no_statistic(pdf["area_code"].iloc[0], int(pdf["_n"].iloc[0]))
+
+
 def adf_test(df: DataFrame, value: str, alpha: float = 0.05) -> DataFrame:
     """ADF statistic, chosen lag, p-value and critical values of ``value`` per area, in time order."""
     make_importable(df.sparkSession)
@@ -93,7 +110,7 @@ def adf_test(df: DataFrame, value: str, alpha: float = 0.05) -> DataFrame:
     base = base.withColumn("t", F.row_number().over(w) - 1).withColumn(
         "_n", F.count(F.lit(1)).over(Window.partitionBy("area_code")))
     sizes = base.groupBy("area_code").agg(F.first("_n").alias("_n"))
-    width_lag = max([default_max_lag(int(r._n)) for r in sizes.collect()] + [0])
+    width_lag = default_max_lag(int(sizes.agg(F.max("_n")).first()[0] or 0))
     m = F.least(F.ceil(F.lit(12.0) * F.pow(F.col("_n") / 100.0, 0.25)), F.floor(F.col("_n") / 2) - 2).cast("int")
     d = base.withColumn("_m", m).withColumn("dy", F.col("y") - F.lag("y").over(w))
     lags = [F.coalesce(F.lag("dy", j).over(w), F.lit(0.0)) for j in range(1, width_lag + 1)]
@@ -118,4 +135,4 @@ def adf_test(df: DataFrame, value: str, alpha: float = 0.05) -> DataFrame:
     summed = partial.groupBy("area_code", "bucket", "_n", "_m", "i", "j").agg(F.sum("v").alias("v"))
     schema = ("area_code string, rows long, used_lag int, nobs long, adf_stat double, p_value double, "
               "crit_1pct double, crit_5pct double, crit_10pct double, stationary boolean")
-    return summed.groupBy("area_code").applyInPandas(lambda pdf: _solve_area(pdf, width, alpha), schema)
+    return summed.groupBy("area_code").applyInPandas(lambda pdf: _solve_or_none(pdf, width, alpha), schema)

@@ -44,16 +44,17 @@ def month_closure(hourly: DataFrame, keys: list[str], tz: str = LOCAL_TZ) -> Dat
 def describe_months(df: DataFrame, keys: list[str], tz: str = LOCAL_TZ) -> DataFrame:
     """Rows, first and last hour, and missing hours per series and local month.
 
-    ``COMPLETE_MONTH`` when the rows run from the month's first to its last hour without a gap.
+    ``COMPLETE_MONTH`` when the rows run from the month's first to its last hour without a gap
+    or a repeated hour.
     """
     start, end = month_bounds("ts", tz)
     per = (df.select(*keys, "ts", local_month("ts", tz).alias("month"), start.alias("_s"), end.alias("_e"))
            .groupBy(*keys, "month")
-           .agg(F.count(F.lit(1)).alias("rows"), F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
-                F.first("_s").alias("_s"), F.first("_e").alias("_e")))
+           .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("ts").alias("_hours"),
+                F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.first("_s").alias("_s"), F.first("_e").alias("_e")))
     span = (F.unix_seconds(F.col("end_ts")) - F.unix_seconds(F.col("start_ts"))) / 3600 + 1
-    missing = (span - F.col("rows")).cast("long")
-    complete = (F.col("start_ts") == F.col("_s")) & (F.col("end_ts") == F.col("_e") - _hour()) & (missing == 0)
+    missing = (span - F.col("_hours")).cast("long")
+    complete = (F.col("start_ts") == F.col("_s")) & (F.col("end_ts") == F.col("_e") - _hour()) & (missing == 0) & (F.col("rows") == F.col("_hours"))
     return per.select(*keys, "month", "rows", "start_ts", "end_ts", missing.alias("missing_hours"),
                       F.when(complete, "COMPLETE_MONTH").otherwise("PARTIAL_WINDOW").alias("status"))
 

@@ -143,7 +143,7 @@ def write_merged_readings(merged: DataFrame, path: str) -> None:
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         (merged.withColumn("month", F.substring("din_instante", 1, 7))
-         .repartition("month")
+         .repartition("month", "ceg")
          .sortWithinPartitions("ceg", "din_instante")
          .write.mode("overwrite").partitionBy("month").parquet(path))
     finally:
@@ -156,7 +156,7 @@ SELECT area_code, ceg, din_instante,
        strptime(din_instante, '%Y-%m-%d %H:%M:%S') + INTERVAL 3 HOUR AS ts,
        CASE WHEN regexp_full_match(replace(regexp_replace(val_geracao, '^\s+|\s+$', '', 'g'), ',', '.'),
                                    '-?[0-9]+(\.[0-9]+)?')
-            THEN TRY_CAST(replace(regexp_replace(val_geracao, '^\s+|\s+$', '', 'g'), ',', '.') AS DECIMAL(18, 9))
+            THEN TRY_CAST(replace(regexp_replace(val_geracao, '^\s+|\s+$', '', 'g'), ',', '.') AS DECIMAL(38, 9))
        END AS value
 FROM (
   SELECT p.*, a.area_code,
