@@ -223,16 +223,22 @@ def write_gold(rows: DataFrame, path: str, replace_months: bool = True) -> None:
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic" if replace_months else "static")
     try:
-        (rows.withColumn("month", local_month("ts")).repartition("month").sortWithinPartitions("area_code", "ts")
+        (rows.withColumn("month", local_month("ts")).repartition("month", "area_code").sortWithinPartitions("area_code", "ts")
          .write.mode("overwrite" if replace_months else "errorifexists").partitionBy("month").parquet(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
 
+def replace_month(rows: DataFrame, path: str, month: str) -> None:
+    """Replace one local month of a gold table by ``rows``, also when no row is left for it."""
+    (rows.repartition("area_code").sortWithinPartitions("area_code", "ts")
+     .write.mode("overwrite").parquet(f"{path}/month={month}"))
+
+
 def ingest_month_job(spark: SparkSession, root: str, gold_path: str, year: int, month: int) -> dict:
     """Build, audit and write one month of gold; return the rejected areas with their reasons."""
     rows, rejected = ingest_month_rows(spark, root, year, month)
-    write_gold(rows, gold_path, replace_months=True)
+    replace_month(rows, gold_path, f"{year:04d}-{month:02d}")
     return {"month": f"{year:04d}-{month:02d}", "rejected": [r.asDict() for r in rejected.collect()]}
 
 
@@ -246,11 +252,9 @@ def backfill_job(spark: SparkSession, root: str, out: str, name: str, first_mont
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """Read one named snapshot; refuses a folder without the completion marker, or an empty one."""
-    import os
-    if path.startswith("/") or path.startswith("file:"):
-        local = path.removeprefix("file:")
-        if not os.path.exists(os.path.join(local, "_SUCCESS")):
-            raise ValueError(f"{path} is not a complete snapshot")
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker):
+        raise ValueError(f"{path} is not a complete snapshot")
     df = spark.read.parquet(path)
     if df.limit(1).count() == 0:
         raise ValueError(f"{path} is empty")

@@ -99,10 +99,14 @@ def forecast_next_day(spark: SparkSession, root: str, as_of: str = "2026-10-10 1
     w = Window.partitionBy("area_code").orderBy("ts")
     rows = rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).drop("_r")
     scored = score_rows(rows, model, capacity_intervals(load_checkpoints(spark, root)), ["area_code"])
-    return scored.groupBy("area_code").agg(
-        F.first("forecast_id").alias("forecast_id"), F.count(F.lit(1)).alias("hours"),
+    day = scored.groupBy("area_code").agg(
+        F.count(F.lit(1)).alias("hours"),
         (F.sum("predicted_mw") / 1000.0).alias("energy_gwh"), (F.avg("predicted_fc") * 100.0).alias("mean_fc_pct"),
         F.max("predicted_mw").alias("peak_mw"), F.avg("wind_speed_100m").alias("mean_wind_speed"))
+    # A forecast with no hour left still has its row.
+    return issues.join(day, "area_code", "left").select(
+        "area_code", "forecast_id", F.coalesce("hours", F.lit(0)).alias("hours"),
+        "energy_gwh", "mean_fc_pct", "peak_mw", "mean_wind_speed")
 
 
 def parity(gold: DataFrame, left: LinearModel, right: LinearModel, keys: list[str] | None = None,

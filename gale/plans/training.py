@@ -44,7 +44,7 @@ def expanding_folds(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
 
 def write_split(spark: SparkSession, root: str, out: str, oot_year: int = OOT_YEAR, oot_month: int = OOT_MONTH,
                 window_months: int | None = None) -> dict:
-    """Audit TRAIN and OOT separately, write both under names carrying period and window policy,
+    """Audit TRAIN and OOT separately, write the areas that pass under names carrying period and window policy,
     and report refused areas with their status."""
     from gale.operators.audit import audit_gold
     from gale.sources.capacity import load_checkpoints
@@ -57,8 +57,9 @@ def write_split(spark: SparkSession, root: str, out: str, oot_year: int = OOT_YE
     report = {"label": label, "audits": {}}
     for side in ("TRAIN", "OOT"):
         part = rows.where(F.col("split") == side).drop("split")
-        report["audits"][side] = [r.asDict() for r in audit_gold(part, cps, KEYS).collect()]
-        part.write.mode("errorifexists").parquet(f"{out}/{side.lower()}_{label}")
+        audit = audit_gold(part, cps, KEYS)
+        report["audits"][side] = [r.asDict() for r in audit.collect()]
+        part.join(audit.where("passed").select(*KEYS), KEYS, "left_semi").write.mode("errorifexists").parquet(f"{out}/{side.lower()}_{label}")
     status = periods.split_status(gold, KEYS, oot_year, oot_month, window_months)
     report["refused"] = {r.area_code: r.status for r in status.where(F.col("status") != "OK").collect()}
     rows.unpersist()
