@@ -35,14 +35,19 @@ def later_texts(docs: DataFrame) -> DataFrame:
 
 
 def anchor_rows(values_of: Callable, width: int, gram: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Task function: one row ``doc, anchor`` for each anchor place of each text."""
+    """Task function: one row ``doc, anchor, times`` for each anchor of each text, with its number of places there."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs = batch.column("doc").to_numpy()
             for row, data, bounds in packed(batch.column("text")):
                 found = window_anchors(*values_of(data, bounds), width, gram)
                 new = np.flatnonzero(np.r_[True, np.diff(found.at) != 0]) if len(found.at) else found.at
-                yield pa.RecordBatch.from_arrays([pa.array(docs[row + found.text[new]]), signed(found.value[new])], ["doc", "anchor"])
+                text, value = found.text[new], found.value[new]
+                order = np.lexsort((value, text))
+                text, value = text[order], value[order]
+                edge = np.flatnonzero(np.r_[True, (np.diff(text) != 0) | (value[1:] != value[:-1]), True]) if len(text) else np.zeros(1, np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(docs[row + text[edge[:-1]]]), signed(value[edge[:-1]]), pa.array(np.diff(edge))], ["doc", "anchor", "times"])
     return rows
 
 
@@ -52,8 +57,8 @@ def repeated_anchors(docs: DataFrame, values_of: Callable, width: int, gram: int
     ``anchors`` holds them all; with ``crowd`` given, ``crowded`` holds those with more places than that.
     Both lists are bounded by the document's own length.
     """
-    found = docs.select("doc", "text").mapInArrow(anchor_rows(values_of, width, gram), "doc long, anchor long")
-    counts = found.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.count(F.lit(1)).alias("places"))
+    found = docs.select("doc", "text").mapInArrow(anchor_rows(values_of, width, gram), "doc long, anchor long, times long")
+    counts = found.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.sum("times").alias("places"))
     shared: Column = F.col("places") > 1 if within else F.col("low") < F.col("high")
     rows = found.join(counts.where(shared).select("anchor", "places"), "anchor")
     lists = {"anchors": F.collect_set("anchor")}
