@@ -21,7 +21,8 @@ from gale.operators.registry import LinearModel, require_model
 from gale.plans.gold import add_features
 from gale.plans.training import oot_rows
 from gale.sources import readings, weather
-from gale.sources.capacity import capacity_intervals, load_checkpoints
+from gale.session import run_folder
+from gale.sources.capacity import CHECKPOINT_VALIDATE_SQL, capacity_intervals, load_checkpoints, valid_states
 from gale.sources.tables import load
 
 KEYS = ["area_code"]
@@ -61,13 +62,29 @@ def build_partial(weather_hourly: DataFrame, hourly: DataFrame | None, checkpoin
     return out.withColumn("target_fc", capacity_factor()).select(*GOLD_COLUMNS)
 
 
+def check_days(start_day: str, end_day: str, today: dt.date | None = None) -> None:
+    """Refuse a reversed range, one that crosses months and, given ``today``, one with unfinished days."""
+    start, end = dt.date.fromisoformat(start_day), dt.date.fromisoformat(end_day)
+    if start > end:
+        raise ValueError(f"{start_day} comes after {end_day}")
+    if (start.year, start.month) != (end.year, end.month):
+        raise ValueError(f"{start_day} and {end_day} lie in different months")
+    if today is not None and end >= today:
+        raise ValueError(f"{end_day} is not over yet")
+
+
 def partial_snapshot(spark: SparkSession, root: str, start_day: str = START_DAY, end_day: str = END_DAY,
                      weather_only: bool = False) -> DataFrame:
-    """Past whole local days of one month with context-fed features and truth where present."""
+    """Whole local days of one month with context-fed features and truth where present.
+
+    Areas whose checkpoints break a rule are left out."""
+    check_days(start_day, end_day)
     since, until = local_day_range(start_day, end_day, context_hours=2)
     hourly = None if weather_only else readings.hourly_rollup(spark, root, f"{start_day} 00:00:00", until[1])
     w = weather.weather_landing(spark, root, since[0], until[0])
-    return build_partial(w, hourly, load_checkpoints(spark, root), start_day, end_day)
+    checkpoints = load_checkpoints(spark, root)
+    ok = valid_states(checkpoints, load(spark, root, "areas")).withColumnRenamed("state", "area_code")
+    return build_partial(w.join(ok, KEYS, "left_semi"), hourly, checkpoints, start_day, end_day)
 
 
 def local_day_range(start_day: str, end_day: str, context_hours: int = 0, offset_hours: int = -3):
@@ -217,7 +234,8 @@ def _partial_sql(start_day: str = START_DAY, end_day: str = END_DAY) -> str:
     nxt = (dt.date.fromisoformat(end_day) + dt.timedelta(days=1)).isoformat()
     ws = f"(TIMESTAMP '{start_day} 00:00:00' + INTERVAL 3 HOUR)"
     we = f"(TIMESTAMP '{nxt} 00:00:00' + INTERVAL 3 HOUR)"
-    return f"""WITH r AS (SELECT * FROM ({weather.WEATHER_LANDING_SQL}) WHERE ts >= {ws} - INTERVAL 2 HOUR AND ts < {we}),
+    return f"""WITH r AS (SELECT * FROM ({weather.WEATHER_LANDING_SQL}) WHERE ts >= {ws} - INTERVAL 2 HOUR AND ts < {we}
+  AND area_code IN (SELECT state FROM ({CHECKPOINT_VALIDATE_SQL}) GROUP BY state HAVING sum(violations) = 0)),
 ctx AS (SELECT area_code FROM r WHERE ts < {ws} GROUP BY area_code HAVING count(*) = 2),
 f AS (SELECT r.*,
   CASE WHEN temperature_2m + 0.1 = 0 THEN NULL ELSE wind_speed_100m / (temperature_2m + 0.1) END AS wind_temp_ratio,
@@ -405,10 +423,10 @@ def reconcile(summary: DataFrame, hourly: DataFrame, execution_id: str, model_ve
 
 
 def run_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Reconcile a monitoring run's summary with its own hourly table."""
-    run = monitoring_run(spark, root)
+    """Write a monitoring run and reconcile its stored summary with its stored hourly table."""
     model = _model(spark, root)
-    return reconcile(run["summary"], run["hourly"], EXECUTION_ID, model.version)
+    path = write_monitoring_run(monitoring_run(spark, root), run_folder(spark, "monitoring"), EXECUTION_ID)
+    return reconcile_stored_run(spark, path, EXECUTION_ID, model.version)
 
 
 def reconcile_stored_run(spark: SparkSession, run_path: str, execution_id: str, model_version: int) -> DataFrame:
@@ -440,13 +458,19 @@ def diagnose_monitoring(spark: SparkSession, root: str) -> DataFrame:
 
 
 def partial_snapshot_job(spark: SparkSession, root: str, out: str, start_day: str = START_DAY,
-                         end_day: str = END_DAY, weather_only: bool = False) -> dict:
-    """Build the partial snapshot, audit its rows that have truth, and write it under its date range."""
+                         end_day: str = END_DAY, weather_only: bool = False, today: dt.date | None = None) -> dict:
+    """Audit the rows of the partial snapshot that have truth, then write the areas that did not fail
+    under the date range, and report the others as ``dropped``. ``today`` defaults to the local date."""
     from gale.operators.audit import audit_gold
-    rows = partial_snapshot(spark, root, start_day, end_day, weather_only)
+    check_days(start_day, end_day, today or dt.datetime.now(dt.timezone(dt.timedelta(hours=-3))).date())
+    rows = partial_snapshot(spark, root, start_day, end_day, weather_only).cache()
+    audit = audit_gold(rows.where(F.col("wind_generation_mw").isNotNull()), load_checkpoints(spark, root), KEYS).cache()
     path = f"{out}/partial_{start_day}_{end_day}"
-    rows.write.mode("errorifexists").parquet(path)
-    written = spark.read.parquet(path)
-    observed = written.where(F.col("wind_generation_mw").isNotNull())
-    audit = audit_gold(observed, load_checkpoints(spark, root), KEYS)
-    return {"path": path, "rows": written.count(), "audit": [r.asDict() for r in audit.collect()]}
+    rows.join(audit.where(~F.col("passed")).select(*KEYS), KEYS, "left_anti").write.mode("errorifexists").parquet(path)
+    kept = spark.read.parquet(path)
+    dropped = load(spark, root, "areas").select(*KEYS).join(kept, KEYS, "left_anti")
+    report = {"path": path, "rows": kept.count(), "audit": [r.asDict() for r in audit.collect()],
+              "dropped": sorted(r.area_code for r in dropped.collect())}
+    rows.unpersist()
+    audit.unpersist()
+    return report

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,6 +85,11 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return sc.getCheckpointDir()
 
 
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder name for one run's files, on storage that the whole cluster shares."""
+    return f"{checkpoint_dir(spark) or spark.conf.get('spark.sql.warehouse.dir')}/{name}-{uuid.uuid4().hex}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder, so a lost executor re-reads it instead of
     replaying its whole lineage; without a configured folder the rows are cached instead."""

@@ -1,3 +1,6 @@
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
@@ -18,7 +21,7 @@ def test_ensure_features_keeps_stored_or_rebuilds(spark):
 
 def test_partial_snapshot_job_writes_and_audits(spark, scratch_dir):
     root = data_root("sf0.01")
-    report = monitoring.partial_snapshot_job(spark, root, scratch_dir)
+    report = monitoring.partial_snapshot_job(spark, root, scratch_dir, today=dt.date(2026, 10, 15))
     assert report["rows"] == monitoring.partial_snapshot(spark, root).count() > 0
     assert report["path"].endswith("partial_2026-10-01_2026-10-14")
     assert {a["area_code"] for a in report["audit"]}
@@ -26,6 +29,13 @@ def test_partial_snapshot_job_writes_and_audits(spark, scratch_dir):
     assert snap.where(F.col("wind_generation_mw").isNull() != F.col("target_fc").isNull()).count() == 0
 
 
+@pytest.mark.parametrize("start,end", [("2026-10-05", "2026-10-04"), ("2026-09-30", "2026-10-02"), ("2026-10-01", "2026-10-15")])
+def test_partial_days_are_ordered_in_one_month_and_over(start, end):
+    monitoring.check_days("2026-10-01", "2026-10-14", dt.date(2026, 10, 15))
+    with pytest.raises(ValueError):
+        monitoring.check_days(start, end, dt.date(2026, 10, 15))
+
+
 def test_monitoring_run_writes_and_reconciles(spark, scratch_dir):
     root = data_root("sf0.01")
     run = monitoring.monitoring_run(spark, root, "run-test")
