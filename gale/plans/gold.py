@@ -124,7 +124,9 @@ FEATURE_TABLE_SQL = gold_sql(weather.WEATHER_LANDING_SQL, readings.HOURLY_ROLLUP
 # --- ingestion jobs ---------------------------------------------------------------------
 
 def _reason(df: DataFrame, reason: str) -> DataFrame:
-    return df.select("area_code").distinct().withColumn("reason", F.lit(reason))
+    """``area_code, month, reason``; the month is NULL where the reason concerns the whole range."""
+    month = F.col("month") if "month" in df.columns else F.lit(None).cast("string").alias("month")
+    return df.select("area_code", month).distinct().withColumn("reason", F.lit(reason))
 
 
 def _month_range(first: str, last: str) -> list[str]:
@@ -139,7 +141,7 @@ def _month_range(first: str, last: str) -> list[str]:
 
 def gold_for_months(spark: SparkSession, root: str, months: list[str], cold_start: bool,
                     reject_uncovered: bool) -> tuple[DataFrame, DataFrame]:
-    """Gold rows of the given local months and the areas rejected, with their reasons.
+    """Gold rows of the given local months and the areas rejected, with months and reasons.
 
     An area is rejected when a month is not closed, a month's weather-generation join is empty,
     its checkpoints break a rule, (optionally) a row is not covered by a checkpoint, or the
@@ -152,16 +154,13 @@ def gold_for_months(spark: SparkSession, root: str, months: list[str], cold_star
     w, h, cps, areas = gold_inputs(spark, root, months if cold_start else None)
     month_col = local_month("ts")
     closure = month_closure(h, ["area_code"]).where(F.col("month").isin(*months))
-    expected = F.lit(len(months))
-    not_closed = (closure.groupBy("area_code").agg(F.count_if(F.col("closed")).alias("_c"))
-                  .where(F.col("_c") < expected))
-    never = areas.select("area_code").join(closure.select("area_code"), "area_code", "left_anti")
+    wanted = areas.select("area_code", F.explode(F.array(*[F.lit(m) for m in months])).alias("month"))
+    not_closed = wanted.join(closure.where("closed"), ["area_code", "month"], "left_anti")
     joined = w.join(h.select("area_code", "ts"), ["area_code", "ts"]).where(month_col.isin(*months))
-    join_months = joined.groupBy("area_code").agg(F.count_distinct(month_col).alias("_m"))
-    empty_join = areas.select("area_code").join(join_months.where(F.col("_m") == expected), "area_code", "left_anti")
+    empty_join = wanted.join(joined.select("area_code", month_col.alias("month")).distinct(), ["area_code", "month"], "left_anti")
     bad_cp = areas.select("area_code").join(
         capacity.valid_states(cps, areas).withColumnRenamed("state", "area_code"), "area_code", "left_anti")
-    rejected = (_reason(not_closed, "MONTH_NOT_CLOSED").unionByName(_reason(never, "MONTH_NOT_CLOSED"))
+    rejected = (_reason(not_closed, "MONTH_NOT_CLOSED")
                 .unionByName(_reason(empty_join, "EMPTY_JOIN")).unionByName(_reason(bad_cp, "CHECKPOINTS_INVALID")))
     if reject_uncovered:
         iv = capacity.capacity_intervals(cps)
