@@ -54,11 +54,14 @@ def refresh_predictions(batch: DataFrame, batch_id: int, store: str, model: Line
     # hours touched by this batch, plus the two after each (their rolling mean sees it)
     touched = good.select("area_code", F.explode(F.array(
         F.col("ts"), F.col("ts") + F.expr("INTERVAL 1 HOUR"), F.col("ts") + F.expr("INTERVAL 2 HOUR"))).alias("ts"))
-    days = touched.select("area_code", day.alias("day")).distinct().cache()
-    if days.limit(1).count() == 0:
+    days = touched.where(F.col("ts") >= start).select("area_code", day.alias("day")).distinct().cache()
+    first, last = days.agg(F.unix_seconds(F.min("day").cast("timestamp")), F.unix_seconds(F.max("day").cast("timestamp"))).first()
+    if first is None:
         days.unpersist()
         return
-    stored, _, _ = land_weather(spark.read.parquet(store).drop("batch"))
+    # Only payloads that hold an hour of these days, of the two hours before or of the day after are read.
+    near = (F.col("end") > first - 2 * 3600) & (F.col("start") < last + 2 * 86400)
+    stored, _, _ = land_weather(spark.read.parquet(store).where(near).drop("batch"))
     # the affected days, plus the two hours before each day for context
     scope = stored.withColumn("day", day).join(
         days.select("area_code", "day").unionByName(
