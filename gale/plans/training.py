@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gale.functions.features import GOLD_COLUMNS
 from gale.operators import periods
 from gale.operators.metrics import forecast_metrics as _metrics
-from gale.operators.registry import find_model, latest_versions, require_model
+from gale.operators.registry import LinearModel, find_model, latest_versions, require_model
 from gale.plans.gold import FEATURE_TABLE_SQL, feature_table
 from gale.sources.tables import load
 
@@ -87,29 +87,29 @@ def promotion_gate(spark: SparkSession, root: str, name: str = MODEL_NAME, oot_y
                    oot_month: int = OOT_MONTH, tolerance_pp: float = 0.05) -> DataFrame:
     """Per area: does the challenger replace the champion, rescoring both on the same OOT month?
 
-    Both predictions come from one scan of the OOT rows; stored metrics are ignored.
+    Both are scored in one scan and one aggregate of the OOT rows; stored metrics are ignored.
     """
     models = load(spark, root, "model_versions")
     challenger = require_model(models, name, alias="challenger")
     champion = find_model(models, name, alias="champion")
-    rows = oot_rows(spark, root, oot_year, oot_month)
-    scored = rows.withColumn("p", challenger.raw())
-    ch = _metrics(scored, KEYS).select(*KEYS, F.col("mae_mw").alias("challenger_mae_mw"),
-                                       F.col("nmae_pct").alias("challenger_nmae_pct"))
-    bounds = rows.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("oot_rows"), F.min("ts").alias("oot_start"),
-                                     F.max("ts").alias("oot_end"))
-    if champion is not None:
-        cm = _metrics(rows.withColumn("p", champion.raw()), KEYS).select(
-            *KEYS, F.col("mae_mw").alias("champion_mae_mw"), F.col("nmae_pct").alias("champion_nmae_pct"))
-        out = ch.join(cm, KEYS)
-        champ_features = F.lit(len(champion.features))
-    else:
-        out = ch.select("*", F.lit(None).cast("double").alias("champion_mae_mw"),
-                        F.lit(None).cast("double").alias("champion_nmae_pct"))
-        champ_features = F.lit(None).cast("int")
-    out = out.join(bounds, KEYS).withColumn("champion_features", champ_features.cast("int")).withColumn(
-        "challenger_features", F.lit(len(challenger.features)).cast("int"))
-    return gate_decision(out, champion is not None, tolerance_pp)
+    scored = oot_rows(spark, root, oot_year, oot_month).withColumn("p", challenger.raw())
+    return gate(scored, len(challenger.features), champion, tolerance_pp)
+
+
+def gate(scored: DataFrame, n_features: int, champion: LinearModel | None, tolerance_pp: float = 0.05) -> DataFrame:
+    """Decide per area between the challenger's predictions ``p`` and the champion on the same rows, in one aggregate."""
+    def mae(p: Column) -> Column:
+        return F.avg(F.abs(F.col("wind_generation_mw") - p * F.col("capacity_mw")))
+
+    old = champion.raw() if champion else F.lit(None).cast("double")
+    per = scored.groupBy(*KEYS).agg(
+        mae(F.col("p")).alias("challenger_mae_mw"), mae(old).alias("champion_mae_mw"), F.max("capacity_mw").alias("_cap"),
+        F.count(F.lit(1)).alias("oot_rows"), F.min("ts").alias("oot_start"), F.max("ts").alias("oot_end"))
+    per = per.withColumns({f"{side}_nmae_pct": F.lit(100.0) * F.try_divide(F.col(f"{side}_mae_mw"), F.col("_cap"))
+                           for side in ("challenger", "champion")})
+    per = per.withColumns({"champion_features": F.lit(len(champion.features) if champion else None).cast("int"),
+                           "challenger_features": F.lit(n_features).cast("int")})
+    return gate_decision(per, champion is not None, tolerance_pp)
 
 
 def gate_decision(metrics: DataFrame, has_champion: bool, tolerance_pp: float = 0.05) -> DataFrame:
@@ -131,9 +131,11 @@ def gate_decision(metrics: DataFrame, has_champion: bool, tolerance_pp: float =
         "oot_rows", "oot_start", "oot_end")
 
 
-def append_decisions(decisions: DataFrame, log_path: str, decided_at: str) -> None:
-    """Append the decision rows, stamped with ``decided_at``, to a decision log."""
-    decisions.withColumn("decided_at", F.lit(decided_at).cast("timestamp")).write.mode("append").parquet(log_path)
+def append_decisions(decisions: DataFrame, log_path: str, decided_at: str, champion: str | None, challenger: str) -> None:
+    """Append the decision rows, stamped with ``decided_at`` and the identities of both models, to a decision log."""
+    stamps = {"decided_at": F.lit(decided_at).cast("timestamp"), "champion": F.lit(champion).cast("string"),
+              "challenger": F.lit(challenger)}
+    decisions.withColumns(stamps).write.mode("append").parquet(log_path)
 
 
 # DuckDB statements of the same results, over the landed tables registered as views.
