@@ -8,7 +8,8 @@ are compared over that many bytes.
 
 Suffixes that can match share an anchor (:mod:`gale.llm.repeats`). Spark deals stretches of text out
 by anchor, and each task sorts the suffixes of the stretches it has. An anchor that stands in very
-many places is split: its suffixes are told apart by a hash of their whole compared length.
+many places is split: equal stretches are found by hashes first, and the suffixes of those that
+differ are told apart by a hash of their whole compared length.
 """
 
 from __future__ import annotations
@@ -30,6 +31,12 @@ CROWD = 10_000
 _BATCH_BYTES = 2 << 20
 
 
+def _run_ends(at: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last index of each run of neighbouring starts that share an anchor's place."""
+    first = np.flatnonzero(np.r_[True, (np.diff(at) != 0) | (np.diff(start) != 1)])
+    return first, np.r_[first[1:], len(start)] - 1
+
+
 def _stretches(width: int, gram: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Runs of suffix starts with one anchor, with the bytes that all of them need."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,8 +50,7 @@ def _stretches(width: int, gram: int) -> Callable[[Iterator[pa.RecordBatch]], It
                 start, text, at, value = found.start[keep], found.text[keep], found.at[keep], found.value[keep]
                 if not len(start):
                     continue
-                first = np.flatnonzero(np.r_[True, (np.diff(at) != 0) | (np.diff(start) != 1)])
-                last = np.r_[first[1:], len(start)] - 1
+                first, last = _run_ends(at, start)
                 raw = data.tobytes()
                 yield pa.RecordBatch.from_arrays([
                     signed(value[first]), pa.array(docs[row + text[first]]), pa.array(parts[row + text[first]]),
@@ -54,7 +60,13 @@ def _stretches(width: int, gram: int) -> Callable[[Iterator[pa.RecordBatch]], It
     return rows
 
 
-def _crowded_suffixes(width: int, gram: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _crowded_stretches(width: int, gram: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Runs of suffix starts with one crowded anchor, with two hashes of each suffix's compared bytes.
+
+    A run is no longer than a window, so its first and last window hold all its bytes: runs that agree
+    in ``head``, ``tail`` and length are equal. A text sends each distinct run once. The starts of its
+    other copies come as ``gone``, neighbours joined, with the text's first run.
+    """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, parts = batch.column("doc").to_numpy(), batch.column("part").to_numpy()
@@ -63,14 +75,53 @@ def _crowded_suffixes(width: int, gram: int) -> Callable[[Iterator[pa.RecordBatc
                 found = window_anchors(values, bounds, width, gram)
                 keep = np.isin(found.value, batch.column("crowded").slice(row, len(bounds) - 1).flatten().to_numpy().view(np.uint64))
                 start, text = found.start[keep], found.text[keep]
-                if len(start):
-                    yield pa.RecordBatch.from_arrays([
-                        signed(window_hashes(values, width)[start]), signed(window_hashes(values, width, 1)[start]),
-                        pa.array(docs[row + text]), pa.array(parts[row + text]), pa.array(start - bounds[text]),
-                    ], ["hash", "check", "doc", "part", "start"])
+                if not len(start):
+                    continue
+                hashes, checks = (window_hashes(values, width, which)[start] for which in (0, 1))
+                first, last = _run_ends(found.at[keep], start)
+                size, head, tail, owner, begin = last - first + 1, hashes[first], checks[last], text[first], start[first]
+                order = np.lexsort((size, tail, head, owner))  # stable: copies stay in text order
+                again = np.zeros(len(first), bool)
+                again[order[1:]] = np.all([x[order[1:]] == x[order[:-1]] for x in (size, tail, head, owner)], axis=0)
+                once, whole = ~again, np.repeat(~again, size)
+                # Later copies: neighbours become one run, and each text's runs go with its first row.
+                new = np.flatnonzero(np.r_[True, begin[again][1:] != (begin + size)[again][:-1]][:again.sum()])
+                gone_text = owner[again][new]
+                gone = pa.StructArray.from_arrays([pa.array(begin[again][new] - bounds[gone_text]),
+                                                   pa.array(np.add.reduceat(size[again], new) if len(new) else new)], ["start", "starts"])
+                lead = np.r_[True, np.diff(owner[once]) != 0]
+                with_row = np.where(lead, np.bincount(gone_text, minlength=len(bounds))[owner[once]], 0)
+                edges = pa.array(np.r_[0, np.cumsum(size[once])].astype(np.int32))
+                yield pa.RecordBatch.from_arrays([
+                    signed(head[once]), signed(tail[once]), pa.array(docs[row + owner[once]]), pa.array(parts[row + owner[once]]),
+                    pa.array(begin[once] - bounds[owner[once]]),
+                    *(pa.ListArray.from_arrays(edges, signed(x[whole])) for x in (hashes, checks)),
+                    pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(with_row)].astype(np.int32)), gone),
+                ], ["head", "tail", "doc", "part", "start", "hashes", "checks", "gone"])
     return rows
 
 
+def _later_in_crowds(crowds: DataFrame) -> DataFrame:
+    """Runs of suffix starts that stand earlier, for anchors with very many places.
+
+    Most places of such an anchor are copies of a few stretches. All but a stretch's first copy go as
+    they are; only first copies are taken apart and compared suffix by suffix.
+    """
+    place, alike = F.struct("doc", "start", "part"), ["head", "tail", "starts"]
+    crowds = crowds.withColumn("starts", F.size("hashes").cast("long"))
+    first = crowds.groupBy(*alike).agg(F.min(place).alias("first"))
+    dealt = crowds.join(first, alike)
+    whole = F.when(place > F.col("first"), F.array(F.struct("start", "starts")))
+    known = dealt.select("doc", "part", F.inline(F.concat("gone", F.coalesce(whole, F.array()))))
+    # Both uses of these rows read the same columns, so one shuffle serves them.
+    suffixes = (dealt.where(place <= F.col("first")).select("doc", "part", "start", F.posexplode(F.arrays_zip("hashes", "checks")))
+                .select("doc", "part", (F.col("start") + F.col("pos")).alias("start"), "col.hashes", "col.checks")
+                .repartition("doc", "start"))
+    repeated = suffixes.groupBy("hashes", "checks").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    later = suffixes.join(repeated, ["hashes", "checks"]).where(place > F.col("first"))
+    return known.unionByName(later.select("doc", "part", "start", F.lit(1).cast("long").alias("starts")))
+
+
 def earlier_factor(suffixes: np.ndarray) -> np.ndarray:
     """For suffixes in text order, cut to one length: whether the whole cut suffix also starts earlier.
 
@@ -163,7 +214,7 @@ def remove_repeated_strings(docs: DataFrame, width: int = 100, crowd: int = CROW
     ``n_removed`` and ``n_spans`` (maximal removed runs); input columns with these names are replaced.
     The remaining bytes may cut a character, so they are binary.
 
-    ``crowd`` is the number of places from which an anchor's suffixes are dealt out singly.
+    ``crowd`` is the number of places beyond which an anchor's stretches are dealt out by their content.
     A null text is empty. Texts shorter than ``width`` stay whole. Equal rows with one ``doc_id`` are
     one document and each keeps what it keeps; a null ``doc_id`` counts as the smallest.
     """
@@ -181,12 +232,12 @@ def remove_repeated_strings(docs: DataFrame, width: int = 100, crowd: int = CROW
     stretches = marked.mapInArrow(_stretches(width, gram), "anchor long, doc long, part int, start long, stretch binary")
     runs = (stretches.repartition("anchor").sortWithinPartitions("anchor", "doc", "start", "part")
             .mapInArrow(_sort_suffixes(width), "doc long, part int, start long, starts long"))
-    single = (marked.where(F.size("crowded") > 0)
-              .mapInArrow(_crowded_suffixes(width, gram), "hash long, check long, doc long, part int, start long"))
-    first = single.groupBy("hash", "check").agg(F.min(F.struct("doc", "start")).alias("first"))
-    later = (single.join(first, ["hash", "check"]).where(F.struct("doc", "start") > F.col("first"))
-             .select("doc", "part", "start", F.lit(1).cast("long").alias("starts")))
-    found = runs.unionByName(later).groupBy("doc").agg(F.collect_list(F.struct("part", "start", "starts")).alias("runs"))
+    crowds = (marked.where(F.size("crowded") > 0)
+              .mapInArrow(_crowded_stretches(width, gram),
+                          "head long not null, tail long not null, doc long not null, part int not null, start long not null, "
+                          "hashes array<long> not null, checks array<long> not null, gone array<struct<start: long, starts: long>> not null"))
+    found = runs.unionByName(_later_in_crowds(crowds))
+    found = found.groupBy("doc").agg(F.collect_list(F.struct("part", "start", "starts")).alias("runs"))
     whole = keyed.join(found, "doc", "left").join(copies, "doc", "left")
     fields = [keyed.schema[names.get(c, c)] for c in own.columns]
     schema = T.StructType([*fields, T.StructField("kept_bytes", T.BinaryType()),
