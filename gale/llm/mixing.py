@@ -3,7 +3,8 @@
 A source whose target is ``r`` times its size gives every document ``floor(r)`` whole copies. The
 remaining share is a sample without replacement: each document draws a random number ``u``, and
 documents are taken by ``odds(u) / odds(inclusion)``, smallest first, until the words left to take
-are used up. The sample's size is thus fixed, not random.
+are used up; a document that is too long for what is left is passed over. The sample's size is thus
+fixed, not random.
 """
 
 from __future__ import annotations
@@ -50,6 +51,57 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
             .select("source", "source_size", "target"))
 
 
+def take_in_order(ranked: DataFrame) -> DataFrame:
+    """``of, upto, short``: the rank up to which a source's documents fit into ``left`` words, and the words then missing.
+
+    ``ranked`` has ``source, rank, bin, size, left``. Only the bin in which ``left`` is reached is sorted.
+    """
+    by_rank = Window.partitionBy("source").orderBy("bin")
+    edges = (ranked.groupBy("source", "left", "bin").agg(F.sum("size").alias("words"))
+             .withColumn("before", F.sum("words").over(by_rank) - F.col("words"))
+             .where(F.col("before") <= F.col("left"))
+             .groupBy("source").agg(F.max("bin").alias("edge"), F.max("before").alias("before"))
+             .withColumnRenamed("source", "of"))
+    last = (ranked.join(edges, F.col("source").eqNullSafe(F.col("of")) & (F.col("bin") == F.col("edge")))
+            .withColumn("sum", F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("rank"))))
+    fits = F.col("sum") <= F.col("left")
+    return last.groupBy(F.col("source").alias("of")).agg(
+        F.coalesce(F.max(F.when(fits, F.col("rank"))), F.max("edge") / BINS).alias("upto"),
+        (F.max("left") - F.coalesce(F.max(F.when(fits, F.col("sum"))), F.max("before"))).alias("short"))
+
+
+def fill_gaps(ranked: DataFrame, cuts: DataFrame) -> DataFrame:
+    """``of, pick``: draws of the documents behind the first cut that fill what it left open.
+
+    ``cuts`` is the first :func:`take_in_order` of ``ranked``. Documents longer than the gap are passed
+    over and the others taken on in rank order, until none fits; then the one that best fits the gap is
+    added, if that brings the source closer to its target.
+    """
+    here = F.col("source").eqNullSafe(F.col("of"))
+    rest = cut_lineage(ranked.join(cuts, here).where(F.col("rank") > F.col("upto"))
+                       .groupBy("source", "draw", "rank", "bin").agg(F.sum("size").alias("size")).where("size > 0"))
+    # What each pass took: ranks above ``low`` up to ``high``, of documents no longer than ``room``.
+    spans = F.array().cast("array<struct<low: double, high: double, room: double>>")
+    state = cuts.select("of", "upto", "short", spans.alias("spans"))
+    moved = True
+    while moved:  # each pass takes a document or is the last
+        fitting = (rest.join(state.drop("spans"), here).where((F.col("rank") > F.col("upto")) & (F.col("size") <= F.col("short")))
+                   .select("source", "rank", "bin", "size", F.col("short").alias("left")))
+        step = take_in_order(fitting).toDF("source", "high", "still")
+        span = F.struct(F.col("upto").alias("low"), "high", F.col("short").alias("room"))
+        state = cut_lineage(state.join(step, here, "left").select(
+            "of", F.coalesce("high", "upto").alias("upto"), F.coalesce("still", "short").alias("short"),
+            F.when(F.col("high").isNotNull(), F.concat("spans", F.array(span))).otherwise(F.col("spans")).alias("spans"),
+            F.col("high").isNotNull().alias("moved")))
+        moved = not state.where("moved").isEmpty()
+    taken = F.exists("spans", lambda s: (F.col("rank") > s["low"]) & (F.col("rank") <= s["high"]) & (F.col("size") <= s["room"]))
+    known = rest.join(state, here).withColumn("taken", taken)
+    off = F.abs(F.col("size") - F.col("short"))
+    best = (known.where(~F.col("taken") & (off < F.col("short"))).groupBy("of")
+            .agg(F.min_by("draw", F.struct(off, F.col("rank"))).alias("pick")))
+    return known.where("taken").select("of", F.col("draw").alias("pick")).unionByName(best)
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
                 seed: int = 7) -> DataFrame:
     """Say how often each document goes into the mix.
@@ -59,8 +111,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     ``copies`` and ``taken`` (``copies * size``); input columns with these names are replaced.
 
     Draws depend on ``doc_id`` and ``seed`` alone, so reruns agree; rows that share a ``doc_id`` are
-    taken together. A null or blank text has size 0. A null source is a source of its own. Where
-    the sample stops short of its target, the one further document that best fits the gap is added.
+    taken together. A null or blank text has size 0. A null source is a source of its own. Documents
+    that are too long for the words left are passed over (:func:`fill_gaps`).
     """
     own = docs.drop("size", "source_size", "target", "copies", "taken")
     taken_names = {c: f"own_{i}" for i, c in enumerate(own.columns) if c not in ("doc_id", "text", "source")}
@@ -85,26 +137,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     open_plan = plan.where("part > 0").select("source", "part", "left")
     ranked = (rows.join(open_plan, same(rows, open_plan)).drop(open_plan["source"])
               .withColumn("rank", rank).withColumn("bin", F.floor(F.col("rank") * BINS)))
-    by_rank = Window.partitionBy("source").orderBy("bin")
-    edges = (ranked.groupBy("source", "left", "bin").agg(F.sum("size").alias("words"))
-             .withColumn("before", F.sum("words").over(by_rank) - F.col("words"))
-             .where(F.col("before") <= F.col("left"))
-             .groupBy("source").agg(F.max("bin").alias("edge"), F.max("before").alias("before")))
-    # Only the bin in which the target is reached is sorted.
-    last = (ranked.join(edges, same(ranked, edges) & (ranked["bin"] == edges["edge"])).drop(edges["source"])
-            .withColumn("sum", F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("rank"))))
-    fits = F.col("sum") <= F.col("left")
-    cuts = cut_lineage(last.groupBy("source").agg(
-        F.coalesce(F.max(F.when(fits, F.col("rank"))), F.max("edge") / BINS).alias("cut"),
-        (F.max("left") - F.coalesce(F.max(F.when(fits, F.col("sum"))), F.max("before"))).alias("gap")))
-    beyond = ranked.join(cuts, same(ranked, cuts)).drop(cuts["source"]).where(F.col("rank") > F.col("cut"))
-    off = F.abs(F.col("size") - F.col("gap"))
-    extra = (beyond.where(off < F.col("gap")).groupBy("source")
-             .agg(F.min_by("rank", F.struct(off, F.col("rank"))).alias("extra")))
-    full = (plan.join(cuts, same(plan, cuts), "left").drop(cuts["source"]))
-    full = full.join(extra, same(full, extra), "left").drop(extra["source"])
-    chosen = F.coalesce((F.col("part") > 0) & ((rank <= F.col("cut")) | (rank == F.col("extra"))), F.lit(False))
+    cuts = cut_lineage(take_in_order(ranked))
+    # A source's picks together have fewer words than one document, so they are few.
+    picks = F.broadcast(cut_lineage(fill_gaps(ranked, cuts)))
+    full = plan.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
+    chosen = F.coalesce((F.col("part") > 0) & ((rank <= F.col("upto")) | F.col("pick").isNotNull()), F.lit(False))
     return (sized.join(full, same(sized, full)).drop(full["source"])
+            .join(picks, F.col("source").eqNullSafe(F.col("of")) & (F.col("draw") == F.col("pick")), "left")
             .withColumn("copies", F.col("whole") + chosen.cast("long"))
             .withColumn("taken", F.col("copies") * F.col("size"))
             .select(*own.columns, "size", "source_size", "target", "copies", "taken")

@@ -65,6 +65,23 @@ def test_mix_reaches_targets(spark):
     assert (abs(by["taken"] - by["target"]) <= 0.02 * by["target"]).all()
 
 
+def test_mix_passes_over_documents_that_are_too_long(spark):
+    rows = [(100 * s + i, "w " * (150 if i < 2 else 10), f"s{s:02}") for s in range(20) for i in range(62)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mixing.mix_sources(docs, weights=(1,), share=0.5).groupBy("source").agg(
+        F.max("target").alias("target"), F.sum("taken").alias("taken"), F.max("copies").alias("most")).collect()
+    assert len(found) == 20
+    assert all(r["target"] == 450 and abs(r["taken"] - r["target"]) <= 5 and r["most"] == 1 for r in found)
+
+
+def test_mix_takes_rows_of_one_id_together(spark):
+    rows = [(i // 2, "w " * (1 + i * 7 % 40), "x") for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in range(3):
+        found = mixing.mix_sources(docs, share=0.4, seed=seed).groupBy("doc_id").agg(F.count_distinct("copies").alias("n"))
+        assert found.where("n > 1").count() == 0
+
+
 def test_mix_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, "a b", "x"), (1, "a b", "x"), (2, None, None), (3, "c", None), (4, "", "y"), (None, "d", "z")],
                                  "doc_id long, text string, source string")
