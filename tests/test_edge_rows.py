@@ -70,6 +70,27 @@ def test_each_series_keeps_its_own_earlier_rows(spark):
         assert dt.timedelta(0) <= gap < dt.timedelta(days=learners.SHARED_SPAN_DAYS)
 
 
+def test_new_series_keeps_its_few_weeks_of_rows(spark):
+    """Areas that start a day apart and have three weeks of rows, beside an old one."""
+    rows = [("old", t) for t in hours(2400)]
+    rows += [(f"new{d}", t) for d in range(20) for t in hours(504, START + dt.timedelta(days=20 + d))]
+    pos = learners.with_positions(spark.createDataFrame(rows, "area_code string, ts timestamp"), ["area_code"])
+    pos = pos.withColumn("_block", learners.fold_block(3)).cache()
+    spans, fits = learners.fold_fits(pos, "_block", ["area_code"])
+    cuts = {(i, span): cut for i, span, cut in fits}
+    own = {}
+    for r in pos.collect():
+        own.setdefault(r["area_code"], []).append((r["ts"], r["_block"]))
+    found = spans.collect()
+    assert len(found) == 21 * 3
+    for r in found:
+        start = min(t for t, block in own[r["area_code"]] if block == r["_block"])
+        before = [t for t, _ in own[r["area_code"]] if t < start]
+        cut = cuts[r["_block"], r["_span"]]
+        assert cut <= start and sum(t < cut for t in before) >= 0.9 * len(before)
+    assert len(fits) < len(found)
+
+
 def test_missing_feature_is_predicted_and_missing_weight_is_not_zero(spark):
     spec = learners.StackSpec(learners=("gbt_squared", "forest"), features=("a", "b"), label="y",
                               params={"gbt_squared": {"trees": 2, "depth": 2, "rate": 0.1}, "forest": {"trees": 2, "depth": 2}})
