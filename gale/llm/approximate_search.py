@@ -7,6 +7,8 @@ as a test on its partial distance says that the whole one exceeds the best found
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -99,17 +101,24 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, recall:
     ``vectors`` has ``vec_id`` and ``vector`` (finite, not zero). Rotation and centres come from a
     bounded sample of at most ``sample`` rows, and so does the number of lists to visit, for ``recall``;
     every row is indexed. Long lists are cut into chunks of about ``chunk_rows`` rows. Scores are
-    cosines of the original vectors; ties go to the smaller ``vec_id``. Only vectors of the most
-    frequent length in the sample take part. No vectors give no rows.
+    cosines of the original vectors; ties go to the smaller ``vec_id``. Only vectors of one length are
+    compared: each length has a sample, centres and lists of its own. No vectors give no rows.
     """
     spark = vectors.sparkSession
     make_importable(spark)
-    fit = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("vector").toArrow().column("vector")
-    widths = np.array([len(v) for v in fit], np.int64)
-    if not len(widths):
+    widths = sorted(r["width"] for r in vectors.select(F.size("vector").alias("width")).distinct().collect())
+    if not widths:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    width = int(np.bincount(widths).argmax())
-    known = _unit(np.array([v.as_py() for v, w in zip(fit, widths) if w == width], float))
+    return reduce(DataFrame.unionByName, [
+        _neighbours_of_width(vectors.where(F.size("vector") == width), width, is_query, k, recall, lists, sample, chunk_rows, seed)
+        for width in widths])
+
+
+def _neighbours_of_width(vectors: DataFrame, width: int, is_query: Column, k: int, recall: float, lists: int, sample: int,
+                         chunk_rows: int, seed: int) -> DataFrame:
+    """:func:`nearest_neighbours` of vectors that all have ``width`` components."""
+    fit = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("vector").toArrow().column("vector")
+    known = _unit(matrix(fit, width))
     centres = fit_centres(known, lists, seed)
     probes = fit_probes(known, centres, k, recall)
     rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(width, width)))[0]
@@ -128,7 +137,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, recall:
                  pa.array(np.r_[own, visited.ravel()].astype(np.int32)), pa.array(np.arange(len(at)) >= len(own))],
                 ["vec_id", "vector", "list", "asks"])
 
-    dealt = (vectors.where(F.size("vector") == width).select("vec_id", "vector", is_query.alias("query"))
+    dealt = (vectors.select("vec_id", "vector", is_query.alias("query"))
              .mapInArrow(visits, "vec_id long, vector array<double>, list int, asks boolean"))
     dealt = cut_lineage(dealt)
     # One number for each of at most ``lists`` lists.

@@ -53,6 +53,18 @@ def test_approximate_search_recall_and_ties(spark):
     assert [r["vec_id"] for r in sorted((r for r in found if r["query_id"] == 120), key=lambda r: r["rank"])] == [100, 101, 102, 103, 104]
 
 
+def test_approximate_search_within_each_length(spark):
+    rng = np.random.default_rng(4)
+    values = [rng.normal(size=3 if i % 10 == 0 else 1 if i == 5 else 8) for i in range(200)]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, vector array<double>")
+    found = nearest_neighbours(table, F.col("vec_id") < 20, k=2, lists=1).collect()
+    got = {(r["query_id"], r["rank"]): r["vec_id"] for r in found}
+    assert len(got) == len(found) == 19 * 2  # the only vector of its length has no neighbour
+    for q in set(range(20)) - {5}:
+        score = {i: v @ values[q] / np.linalg.norm(v) for i, v in enumerate(values) if len(v) == len(values[q]) and i != q}
+        assert [got[q, 1], got[q, 2]] == sorted(score, key=score.get, reverse=True)[:2]
+
+
 def test_no_vectors(spark):
     none = spark.createDataFrame([], "vec_id long, vector array<double>")
     assert nearest_neighbours(none, F.lit(True)).count() == top_inner_products(none, F.lit(True)).count() == 0
