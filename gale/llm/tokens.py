@@ -2,7 +2,7 @@
 
 A text is split into words. The distinct words of a batch are encoded together: all start as single
 bytes, and in each round every word merges its adjacent pair of lowest rank, the first of equals,
-until no pair has a rank. Texts then take their words' ids. The rank file is read by Spark and
+until no pair has a rank. Texts then take their words' ids. The rank file is read on the driver and
 reaches the tasks as a constant.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 import os
+from base64 import b64decode
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -27,17 +28,19 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 RANKS = "byte_bpe_50k.tiktoken"
 # Characters of text whose distinct words are encoded together, and those split at a time.
-_TOGETHER, _SPLIT_SIZE = 1 << 23, 1 << 20
+_TOGETHER, _SPLIT_SIZE = 1 << 22, 1 << 20
 _NONE = 2**31 - 1
 # Longer words take as many rounds as they have merges, so they are encoded one by one.
 _LONG = 256
 
 
-def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
-    """Ranks from lines of a base64 piece and its number. A vocabulary is small and fixed: it does not grow with the data."""
-    lines = spark.read.text(path).where("value != ''").select(F.split("value", " ").alias("v"))
-    rows = lines.select(F.unbase64(F.col("v")[0]).alias("piece"), F.col("v")[1].cast("int").alias("rank")).collect()
-    return {bytes(r["piece"]): r["rank"] for r in rows}
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Ranks from lines of a base64 piece and its number, read on the driver.
+
+    A vocabulary is small and fixed: it does not grow with the data."""
+    with open(path, "rb") as file:
+        lines = [line.split() for line in file if line.strip()]
+    return {b64decode(piece): int(rank) for piece, rank in lines}
 
 
 class Merges:
@@ -155,6 +158,40 @@ def _characters(batch: pa.RecordBatch) -> np.ndarray:
     return pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
+def _encode_batch(batch: pa.RecordBatch, merges: Merges, split: Callable[[str], list[str]]) -> pa.ListArray:
+    """Token ids of the texts of one batch."""
+    words, counts = [], []
+    for part in _slices([batch], _characters, _SPLIT_SIZE):
+        found = [split(text) if text else [] for text in part.column("text").to_pylist()]
+        counts.extend(map(len, found))
+        words.append(pa.array(list(chain.from_iterable(found)), pa.string()))
+    coded = pa.chunked_array(words, pa.string()).combine_chunks().dictionary_encode()
+    if isinstance(coded, pa.ChunkedArray):
+        coded = coded.combine_chunks()
+    ids, lengths = merge_words(coded.dictionary, merges)
+    word = coded.indices.to_numpy()
+    taken = lengths[word]
+    each = np.r_[0, np.cumsum(taken)][np.r_[0, np.cumsum(counts)].astype(np.int64)]
+    flat = _gather(ids.astype(np.int32), (np.cumsum(lengths) - lengths)[word], taken)
+    return pa.ListArray.from_arrays(each.astype(np.int32), flat)
+
+
+def _decode_batch(tokens: pa.ListArray, merges: Merges) -> pa.BinaryArray:
+    """The joined pieces of each list of ids."""
+    ids = tokens.flatten().to_numpy()
+    length = merges.length[ids]
+    data = _gather(merges.bytes, merges.start[ids], length)
+    each = np.r_[0, np.cumsum(length)][np.r_[0, np.cumsum(_counts(tokens))]].astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(tokens), [None, pa.py_buffer(each), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def _counts(tokens: pa.ListArray) -> np.ndarray:
+    return pc.list_value_length(tokens).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+_IDS = T.StructField("ids", T.ArrayType(T.IntegerType()))
+
+
 def encode_tokens(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT) -> DataFrame:
     """``docs`` with ``ids``, the token ids of the whole ``text``; a null or empty text has none.
 
@@ -166,22 +203,9 @@ def encode_tokens(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = regex.compile(pattern).findall
         for batch in _slices(batches, _characters, _TOGETHER):
-            words, counts = [], []
-            for part in _slices([batch], _characters, _SPLIT_SIZE):
-                found = [split(text) if text else [] for text in part.column("text").to_pylist()]
-                counts.extend(map(len, found))
-                words.append(pa.array(list(chain.from_iterable(found)), pa.string()))
-            coded = pa.chunked_array(words, pa.string()).combine_chunks().dictionary_encode()
-            if isinstance(coded, pa.ChunkedArray):
-                coded = coded.combine_chunks()
-            ids, lengths = merge_words(coded.dictionary, merges)
-            word = coded.indices.to_numpy()
-            taken = lengths[word]
-            each = np.r_[0, np.cumsum(taken)][np.r_[0, np.cumsum(counts)].astype(np.int64)]
-            flat = _gather(ids.astype(np.int32), (np.cumsum(lengths) - lengths)[word], taken)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(each.astype(np.int32), flat)], [*batch.schema.names, "ids"])
-
-    return own.mapInArrow(rows, T.StructType([*own.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))]))
+            yield pa.RecordBatch.from_arrays([*batch.columns, _encode_batch(batch, merges, split)], [*batch.schema.names, "ids"])
+
+    return own.mapInArrow(rows, T.StructType([*own.schema.fields, _IDS]))
 
 
 def decode_tokens(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -189,29 +213,40 @@ def decode_tokens(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     make_importable(tokens.sparkSession)
     own, merges = tokens.drop("decoded"), Merges(ranks)
 
-    def size(batch: pa.RecordBatch) -> np.ndarray:
-        return pc.list_value_length(batch.column("ids")).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches, size, 1 << 20):
-            ids = batch.column("ids").flatten().to_numpy()
-            length = merges.length[ids]
-            data = _gather(merges.bytes, merges.start[ids], length)
-            each = np.r_[0, np.cumsum(length)][np.r_[0, np.cumsum(size(batch))]].astype(np.int32)
-            decoded = pa.BinaryArray.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer(each), pa.py_buffer(np.ascontiguousarray(data))])
-            yield pa.RecordBatch.from_arrays([*batch.columns, decoded], [*batch.schema.names, "decoded"])
+        for batch in _slices(batches, lambda b: _counts(b.column("ids")), 1 << 20):
+            yield pa.RecordBatch.from_arrays([*batch.columns, _decode_batch(batch.column("ids"), merges)], [*batch.schema.names, "decoded"])
 
     return own.mapInArrow(rows, T.StructType([*own.schema.fields, T.StructField("decoded", T.BinaryType())]))
 
 
+def texts_to_tokens(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT) -> DataFrame:
+    """``docs`` with ``ids`` in place of ``text``, and ``decodes``: whether they decode to exactly that text.
+
+    Texts are encoded, decoded and compared in one task, which passes on neither the text nor the decoded bytes.
+    """
+    make_importable(docs.sparkSession)
+    own, merges = docs.drop("ids", "decodes"), Merges(ranks)
+    kept = [f for f in own.schema.fields if f.name != "text"]
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split = regex.compile(pattern).findall
+        for batch in _slices(batches, _characters, _TOGETHER):
+            ids = _encode_batch(batch, merges, split)
+            same = pc.equal(_decode_batch(ids, merges), batch.column("text").cast(pa.binary()).fill_null(b""))
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), ids, same], [*(f.name for f in kept), "ids", "decodes"])
+
+    return own.mapInArrow(rows, T.StructType([*kept, _IDS, T.StructField("decodes", T.BooleanType())]))
+
+
 def tokenizer_path(folder: str | None = None) -> str:
-    """Address of the rank file in a local folder, by default the one that TOKENIZER_DIR names."""
-    return "file://" + os.path.join(os.path.abspath(folder or os.environ["TOKENIZER_DIR"]), RANKS)
+    """The rank file in a local folder, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS)
 
 
 def document_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, the number of its tokens and digests of its ids and of the bytes that they decode to."""
-    ranks = read_ranks(spark, tokenizer_path(tokenizer_dir))
+    ranks = read_ranks(tokenizer_path(tokenizer_dir))
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     # The text is not needed beside its ids.
     tokens = decode_tokens(encode_tokens(docs, ranks).drop("text"), ranks)

@@ -1,4 +1,3 @@
-import os
 import re
 
 import numpy as np
@@ -91,7 +90,7 @@ def test_mix_of_odd_rows(spark):
 
 
 def test_tokens_equal_tiktoken(spark):
-    ranks = tokens.read_ranks(spark, tokens.tokenizer_path())
+    ranks = tokens.read_ranks(tokens.tokenizer_path())
     texts = ["It's  a test\n\n of 'll and 12³ ½", "", None, "é漢字😀​\x00\x1c\x85", " " * 500 + "x", "ab" * 3000, "=" * 700, "word word word"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -100,4 +99,6 @@ def test_tokens_equal_tiktoken(spark):
         assert r["ids"] == known.encode_ordinary(r["text"] or "")
         assert bytes(r["decoded"]) == (r["text"] or "").encode()
     assert tokens.encode_tokens(docs.where(F.lit(False)), ranks).count() == 0
-    assert os.path.isabs(tokens.tokenizer_path().removeprefix("file://"))
+    coded = tokens.texts_to_tokens(docs.withColumn("decodes", F.lit("x")), ranks)
+    assert coded.columns == ["doc_id", "ids", "decodes"]
+    assert all(r["decodes"] and r["ids"] == known.encode_ordinary(texts[r["doc_id"]] or "") for r in coded.collect())
