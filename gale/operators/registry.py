@@ -7,7 +7,7 @@ whole-stage code generation with no Python on the row path.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +33,11 @@ class LinearModel:
             expr = expr + F.lit(float(w)) * F.col(f)
         return expr
 
+    def ordered(self) -> LinearModel:
+        """The same model with its features by name, so that equal models add up alike to the last bit."""
+        pairs = sorted(zip(self.features, self.weights))
+        return replace(self, features=tuple(f for f, _ in pairs), weights=tuple(w for _, w in pairs))
+
 
 def latest_versions(models: DataFrame) -> DataFrame:
     """Per model name: the latest version (ties: highest id) and the current champion."""
@@ -51,12 +56,14 @@ def find_model(models: DataFrame, name: str = "wind_fc_stack", version: int | No
     """One registered model by version, or the highest version carrying ``alias``; None when absent."""
     sel = models.where(F.col("model_name") == name)
     sel = sel.where(F.col("version") == version) if version is not None else sel.where(F.col("alias") == alias)
-    rows = sel.orderBy(F.col("version").desc(), F.col("model_id").desc()).limit(1).collect()
-    if not rows:
-        return None
-    r = rows[0]
-    return LinearModel(r.model_id, r.model_name, r.version, tuple(r.features), tuple(r.weights), r.intercept,
-                       r.trained_to, r.oot_nmae_pct, r.alias)
+    rows = registered_models(sel.orderBy(F.col("version").desc(), F.col("model_id").desc()).limit(1))
+    return rows[0] if rows else None
+
+
+def registered_models(models: DataFrame) -> list[LinearModel]:
+    """All registered models: a few rows of metadata, which do not grow with the data."""
+    return [LinearModel(r.model_id, r.model_name, r.version, tuple(r.features), tuple(r.weights), r.intercept,
+                        r.trained_to, r.oot_nmae_pct, r.alias) for r in models.collect()]
 
 
 def require_model(models: DataFrame, name: str = "wind_fc_stack", version: int | None = None,

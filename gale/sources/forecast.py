@@ -12,21 +12,22 @@ from gale.sources.weather import WEATHER_VALUES
 def flatten_forecasts(payloads: DataFrame) -> DataFrame:
     """One row per forecast element; a payload whose arrays differ in length is rejected whole.
 
-    ``hourly.time`` holds ``YYYY-MM-DDTHH:MM`` in the payload's own zone; it becomes a UTC instant.
+    ``hourly.time`` holds ``YYYY-MM-DDTHH:MM`` in the payload's own zone; it becomes a UTC instant, and
+    ``lead_day`` counts its local days from 1, the day of the payload's first hour.
     """
     n = F.size("hourly.time")
     whole = payloads.where((F.size("hourly.wind_speed_100m") == n) & (F.size("hourly.wind_direction_100m") == n)
                            & (F.size("hourly.temperature_2m") == n))
-    rows = whole.select("forecast_id", "area_code", "issued_at", "timezone", F.inline(F.arrays_zip(
+    rows = whole.select("forecast_id", "area_code", "issued_at", "timezone", F.try_to_date(F.try_element_at("hourly.time", F.lit(1)).substr(1, 10)).alias("first_day"), F.inline(F.arrays_zip(
         F.col("hourly.time").alias("time"), *[F.col(f"hourly.{c}").alias(c) for c in WEATHER_VALUES])))
     local = F.try_to_timestamp(F.col("time"), F.lit("yyyy-MM-dd'T'HH:mm"))
     return rows.select("forecast_id", "area_code", "issued_at", F.to_utc_timestamp(local, F.col("timezone")).alias("ts"),
-                       *WEATHER_VALUES)
+                       *WEATHER_VALUES, (F.datediff(F.to_date(local), F.col("first_day")) + 1).alias("lead_day"))
 
 
 def forecast_flatten(spark: SparkSession, root: str) -> DataFrame:
     """Hourly UTC forecast rows per area and issue."""
-    return flatten_forecasts(load(spark, root, "forecast_payloads"))
+    return flatten_forecasts(load(spark, root, "forecast_payloads")).drop("lead_day")
 
 
 # DuckDB statement of the flattened forecasts (zone names resolved by DuckDB's time-zone support).

@@ -16,6 +16,7 @@ from gale.sources.tables import load
 
 # Plant type text of wind plants, with a precomposed É (a decomposed accent does not match).
 WIND_TYPE = "EOLIELÉTRICA"
+SOLAR_TYPE = "FOTOVOLTAICA"
 
 READING_COLUMNS = ["din_instante", "nom_estado", "nom_tipousina", "ceg", "val_geracao", "arquivo_mes", "dat_carga"]
 
@@ -31,9 +32,10 @@ def area_id(c: str = "area_code") -> F.Column:
     return F.xxhash64(F.col(c))
 
 
-def wind_readings(readings: DataFrame, areas: DataFrame, plant_type: str = WIND_TYPE,
+def wind_readings(readings: DataFrame, areas: DataFrame, plant_types: tuple[str, ...] = (WIND_TYPE,),
                   offset: str = READINGS_OFFSET) -> DataFrame:
-    """Kept wind readings: one per plant and local hour, with ``area_code``, UTC ``ts`` and parsed ``value``.
+    """Kept wind readings: one per plant and local hour, with ``area_code``, UTC ``ts``, parsed ``value`` and
+    the time ``landed``. Given several plant types, one per type, plant and hour, with its ``plant_type``.
 
     Of the copies of a plant-hour the earliest file wins, then the earliest landing (rows of
     one file, plant and hour are copies). ``min_by`` over fixed-width values (exact decimal,
@@ -41,18 +43,20 @@ def wind_readings(readings: DataFrame, areas: DataFrame, plant_type: str = WIND_
     aggregation, so a hot plant or area never needs a sort of the raw rows.
     """
     dim = areas.select(canon("nom_estado").alias("_estado"), area_id().alias("_aid"))
+    several = ["plant_type"] if len(plant_types) > 1 else []
     kept = (readings
-            .where(canon("nom_tipousina") == F.lit(plant_type))
+            .withColumn("plant_type", canon("nom_tipousina"))
+            .where(F.col("plant_type").isin(*plant_types))
             .withColumn("_estado", canon("nom_estado"))
             .join(dim, "_estado"))
     order = landing_order()
-    first = kept.groupBy("ceg", "din_instante").agg(
-        F.min_by(decimal_comma_as_point("val_geracao"), order).alias("value"),
+    first = kept.groupBy("ceg", "din_instante", *several).agg(
+        F.min_by(decimal_comma_as_point("val_geracao"), order).alias("value"), F.min_by("dat_carga", order).alias("landed"),
         F.min_by("_aid", order).alias("_aid"))
     names = areas.select(area_id().alias("_aid"), "area_code")
     return first.join(names, "_aid").select(
-        "area_code", "ceg", "din_instante",
-        local_text_to_utc("din_instante", offset).alias("ts"), "value")
+        "area_code", "ceg", "din_instante", *several,
+        local_text_to_utc("din_instante", offset).alias("ts"), "value", "landed")
 
 
 def complete_rollup(kept: DataFrame, keys: tuple[str, ...] = ("area_code",)) -> DataFrame:
