@@ -10,6 +10,8 @@ from gale.operators.runs import latest_run, read_run
 from gale.plans import complementarity as co
 from gale.plans import history as hi
 from gale.plans import monitoring as mo
+from gale.plans import plants as pl
+from gale.plans import ramps as ra
 from gale.plans import verification as ve
 
 CASES = [
@@ -17,6 +19,8 @@ CASES = [
     (ve.day_ahead_verification, ve.DAY_AHEAD_VERIFICATION_SQL, ["area_code", "lead_day"]),
     (hi.monitoring_history, hi.MONITORING_HISTORY_SQL, ["area_code", "review_day"]),
     (hi.promotion_history, hi.PROMOTION_HISTORY_SQL, ["area_code", "challenger_id"]),
+    (pl.plant_performance, pl.PLANT_PERFORMANCE_SQL, ["area_code", "ceg", "month"]),
+    (ra.ramp_verification, ra.RAMP_VERIFICATION_SQL, ["area_code", "direction"]),
 ]
 
 
@@ -69,3 +73,19 @@ def test_champion_is_carried_through_versions(spark):
     got = {r["challenger_id"]: (r["champion_id"], r["reason"]) for r in hi.replay_promotions(rows, models[::-1]).collect()}
     assert got == {1: (None, "FIRST_CHAMPION"), 2: (1, "REJECTED"), 3: (1, "MAE_IMPROVED_SAME_OOT"), 4: (3, "REJECTED"),
                    5: (3, "PARSIMONY_WITHIN_NMAE_TOLERANCE_SAME_OOT"), 6: (5, "MAE_IMPROVED_SAME_OOT")}
+
+
+def test_ramps_are_runs_that_meet_within_the_slack(spark):
+    # Made-up series: one observed rise over hours 3 to 5, met by a forecast two hours later, and a false fall.
+    observed = [0, 0, 0, .3, .5, .7, .7, .7, .7, .7, .7, .7, .7, .7]
+    predicted = [0, 0, 0, 0, 0, 0, 0, .3, .3, .3, .3, .0, .0, .0]
+    rows = [("A", dt.datetime(2026, 9, 1) + dt.timedelta(hours=h), float(o), float(p)) for h, (o, p) in enumerate(zip(observed, predicted))]
+    table = spark.createDataFrame(rows, "area_code string, ts timestamp, observed double, predicted double")
+    got = {r["direction"]: tuple(r)[2:] for r in ra.compare_ramps(table, ["area_code"]).collect()}
+    assert got == {"up": (1, 1, 1, 0, 0, 1.0), "down": (0, 1, 0, 0, 1, None)}
+
+
+def test_plants_that_the_registry_does_not_know(spark):
+    root = data_root("sf0.01")
+    unknown = {r["ceg"] for r in pl.plants_without_capacity(spark, root).collect()}
+    assert not unknown & {r["ceg"] for r in pl.plant_performance(spark, root).collect()}
