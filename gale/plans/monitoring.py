@@ -18,7 +18,7 @@ from gale.operators import drift, periods, stats
 from gale.operators.asof import asof_join
 from gale.operators.metrics import finite
 from gale.operators.registry import LinearModel, require_model
-from gale.plans.gold import add_features
+from gale.plans.gold import add_features, ensure_features
 from gale.plans.training import oot_rows
 from gale.sources import readings, weather
 from gale.session import run_folder
@@ -344,14 +344,16 @@ FROM a
 
 def monitoring_run(spark: SparkSession, root: str, execution_id: str = EXECUTION_ID, start_day: str = START_DAY,
                    end_day: str = END_DAY, requested: bool = True, name: str = MODEL_NAME,
-                   version: int | None = None) -> dict[str, DataFrame]:
+                   version: int | None = None, current: DataFrame | None = None) -> dict[str, DataFrame]:
     """Every table of one monitoring run, scoring the window once.
 
+    ``current`` may hold the window's rows, such as a stored partial snapshot; their features are kept if they have them.
     The model is pinned once; data drift, hourly and daily comparison, performance drift and the
     retrain decision all derive from the same cached partial snapshot and scored table.
     """
     model = require_model(load(spark, root, "model_versions"), name, version, alias="champion")
-    part = partial_snapshot(spark, root, start_day, end_day).cache()
+    rows = partial_snapshot(spark, root, start_day, end_day) if current is None else current
+    part = ensure_features(rows, load_checkpoints(spark, root)).cache()
     fd = drift.feature_drift(oot_rows(spark, root), part, KEYS, FEATURES)
     dd = drift.dataset_drift(fd, KEYS)
     hourly = compare_hourly(part, model, execution_id).cache()
@@ -369,13 +371,13 @@ def monitoring_run(spark: SparkSession, root: str, execution_id: str = EXECUTION
                        "window_status", "truth_status", "drifted_features", "drifted_share", "data_drift",
                        "current_nmae_pct", "baseline_nmae_pct", "delta_pp", "performance_drift", "overlap_error",
                        "eligible", "requested", "retrain"))
-    return {"feature_drift": fd, "dataset_drift": dd, "hourly": hourly, "daily": daily, "performance": perf,
+    return {"features": part, "feature_drift": fd, "dataset_drift": dd, "hourly": hourly, "daily": daily, "performance": perf,
             "summary": summary}
 
 
 def batch_monitoring(spark: SparkSession, root: str) -> DataFrame:
-    """One summary row per area of a monitoring run: window, drift, performance and the retrain decision."""
-    return monitoring_run(spark, root)["summary"]
+    """Run monitoring and store the run; one summary row per area: window, drift, performance and the retrain decision."""
+    return read_summary(spark, write_monitoring_run(monitoring_run(spark, root), run_folder(spark, "monitoring"), EXECUTION_ID))
 
 
 def write_monitoring_run(run: dict[str, DataFrame], out: str, execution_id: str) -> str:
@@ -383,7 +385,8 @@ def write_monitoring_run(run: dict[str, DataFrame], out: str, execution_id: str)
     CSV), and the summary last, so a summary never exists without its tables. A run is written once:
     an existing run folder is an error."""
     base = f"{out}/{execution_id}"
-    run["feature_drift"].write.mode("errorifexists").parquet(f"{base}/feature_drift")
+    for name in ("features", "feature_drift"):
+        run[name].write.mode("errorifexists").parquet(f"{base}/{name}")
     for name in ("hourly", "daily"):
         run[name].write.mode("errorifexists").parquet(f"{base}/{name}")
         run[name].write.mode("errorifexists").option("header", True).csv(f"{base}/{name}_csv")
@@ -391,10 +394,23 @@ def write_monitoring_run(run: dict[str, DataFrame], out: str, execution_id: str)
     return base
 
 
-def reconcile(summary: DataFrame, hourly: DataFrame, execution_id: str, model_version: int,
+SUMMARY_SCHEMA = """execution_id string, model_id long, model_version int, area_code string, start_ts timestamp, end_ts timestamp, rows long,
+valid_rows long, window_status string, truth_status string, drifted_features long, drifted_share double, data_drift boolean,
+current_nmae_pct double, baseline_nmae_pct double, delta_pp double, performance_drift boolean, overlap_error boolean,
+eligible boolean, requested boolean, retrain boolean"""
+
+
+def read_summary(spark: SparkSession, run_path: str) -> DataFrame:
+    """The summary of a stored run."""
+    return spark.read.schema(SUMMARY_SCHEMA).json(f"{run_path}/summary")
+
+
+def reconcile(summary: DataFrame, hourly: DataFrame, execution_id: str, model: LinearModel,
               tolerance: float = 1e-6) -> DataFrame:
-    """Recompute a run's counts, range, truth coverage and nMAE from its hourly table and check them,
-    and its execution and model identities, against the summary record; one row per area and check."""
+    """Recompute a run's counts, range, truth coverage and nMAE from its hourly table and check them against the
+    summary record, and so its execution, its model's id and version and that model's registered baseline nMAE;
+    one row per area and check."""
+    model_version = model.version
     v = F.col("truth_valid")
     re = hourly.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("r_rows"), F.count_if(v).alias("r_valid"), F.min("ts").alias("r_start"),
@@ -404,16 +420,21 @@ def reconcile(summary: DataFrame, hourly: DataFrame, execution_id: str, model_ve
         F.bool_and(F.col("execution_id") == execution_id).alias("r_exec"),
         F.bool_and(F.col("model_version") == model_version).alias("r_model"))
     j = summary.join(re, KEYS, "full")
-    nmae_ok = F.coalesce(F.abs(F.col("current_nmae_pct") - F.col("r_nmae")) <= tolerance,
-                         F.col("current_nmae_pct").isNull() & F.col("r_nmae").isNull())
+
+    def close(recorded: str, again: F.Column) -> F.Column:
+        return F.coalesce(F.abs(F.col(recorded) - again) <= tolerance, F.col(recorded).isNull() & again.isNull())
+
+    baseline = F.lit(model.oot_nmae_pct).cast("double")
     checks = [
         ("rows", F.col("rows").cast("string"), F.col("r_rows").cast("string"), F.col("rows") == F.col("r_rows")),
         ("valid_rows", F.col("valid_rows").cast("string"), F.col("r_valid").cast("string"),
          F.col("valid_rows") == F.col("r_valid")),
         ("start_ts", F.col("start_ts").cast("string"), F.col("r_start").cast("string"), F.col("start_ts") == F.col("r_start")),
         ("end_ts", F.col("end_ts").cast("string"), F.col("r_end").cast("string"), F.col("end_ts") == F.col("r_end")),
-        ("current_nmae_pct", F.col("current_nmae_pct").cast("string"), F.col("r_nmae").cast("string"), nmae_ok),
+        ("current_nmae_pct", F.col("current_nmae_pct").cast("string"), F.col("r_nmae").cast("string"), close("current_nmae_pct", F.col("r_nmae"))),
+        ("baseline_nmae_pct", F.col("baseline_nmae_pct").cast("string"), baseline.cast("string"), close("baseline_nmae_pct", baseline)),
         ("execution_id", F.col("execution_id"), F.lit(execution_id), F.col("r_exec") & (F.col("execution_id") == execution_id)),
+        ("model_id", F.col("model_id").cast("string"), F.lit(str(model.model_id)), F.col("model_id") == model.model_id),
         ("model_version", F.col("model_version").cast("string"), F.lit(str(model_version)),
          F.col("r_model") & (F.col("model_version") == model_version)),
     ]
@@ -426,35 +447,55 @@ def run_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Write a monitoring run and reconcile its stored summary with its stored hourly table."""
     model = _model(spark, root)
     path = write_monitoring_run(monitoring_run(spark, root), run_folder(spark, "monitoring"), EXECUTION_ID)
-    return reconcile_stored_run(spark, path, EXECUTION_ID, model.version)
+    return reconcile_stored_run(spark, path, EXECUTION_ID, model)
 
 
-def reconcile_stored_run(spark: SparkSession, run_path: str, execution_id: str, model_version: int) -> DataFrame:
+def reconcile_stored_run(spark: SparkSession, run_path: str, execution_id: str, model: LinearModel) -> DataFrame:
     """Reconcile a run written by :func:`write_monitoring_run`."""
-    summary = spark.read.json(f"{run_path}/summary").select(
-        "area_code", F.col("rows").cast("long"), F.col("valid_rows").cast("long"),
-        F.col("start_ts").cast("timestamp"), F.col("end_ts").cast("timestamp"), "current_nmae_pct",
-        "execution_id", F.col("model_version").cast("int"))
-    return reconcile(summary, spark.read.parquet(f"{run_path}/hourly"), execution_id, model_version)
-
-
-def diagnose(spark: SparkSession, root: str, execution_id: str = EXECUTION_ID) -> dict[str, DataFrame]:
-    """Diagnostic tables of a run: daily errors on the reference and current windows, distribution
-    profiles, circular direction statistics and the reconciliation."""
-    model = _model(spark, root)
-    run = monitoring_run(spark, root, execution_id)
-    ref_daily = compare_daily(compare_hourly(oot_rows(spark, root).select(*GOLD_COLUMNS), model, execution_id))
-    daily = ref_daily.withColumn("window", F.lit("reference")).unionByName(run["daily"].withColumn("window", F.lit("current")))
-    windows = monitoring_windows(oot_rows(spark, root), partial_snapshot(spark, root))
+    return reconcile(read_summary(spark, run_path), spark.read.parquet(f"{run_path}/hourly"), execution_id, model)
+
+
+def diagnose(spark: SparkSession, root: str, run_path: str, execution_id: str = EXECUTION_ID) -> dict[str, DataFrame]:
+    """Diagnostic tables of a stored run: daily errors on the reference and monitored windows, distribution profiles,
+    circular direction statistics and the reconciliation. The run's own tables are read, not computed again."""
+    summary = read_summary(spark, run_path)
+    version = summary.agg(F.max("model_version")).first()[0]
+    model = _model(spark, root, version=version)
+    reference = oot_rows(spark, root).cache()
+    ref_daily = compare_daily(compare_hourly(reference.select(*GOLD_COLUMNS), model, execution_id))
+    daily = (ref_daily.withColumn("window", F.lit("reference"))
+             .unionByName(spark.read.parquet(f"{run_path}/daily").withColumn("window", F.lit("current"))))
+    windows = monitoring_windows(reference, spark.read.parquet(f"{run_path}/features"))
     return {"daily": daily,
             "distribution": stats.distribution_profile(windows, KEYS, FEATURES, exact=True),
             "direction": stats.circular_stats(windows, KEYS),
-            "reconciliation": reconcile(run["summary"], run["hourly"], execution_id, model.version)}
+            "reconciliation": reconcile_stored_run(spark, run_path, execution_id, model)}
+
+
+# What names a row of each diagnostic table, beside its area and window.
+DIAGNOSIS = {"daily": "local_day", "distribution": "feature", "direction": None, "reconciliation": "check"}
+
+
+def diagnosis_job(spark: SparkSession, root: str, run_path: str, execution_id: str = EXECUTION_ID) -> DataFrame:
+    """Write the diagnostic tables of a stored run beside it, and return all their figures as one long table."""
+    out = None
+    for name, table in diagnose(spark, root, run_path, execution_id).items():
+        path = f"{run_path}/diagnosis/{name}"
+        table.write.mode("errorifexists").parquet(path)
+        stored, subject = spark.read.parquet(path), DIAGNOSIS[name]
+        measures = [c for c, t in stored.dtypes if t in ("int", "bigint", "double", "boolean") and c not in KEYS]
+        figures = F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in measures]))
+        window = F.col("window") if "window" in stored.columns else F.lit("current")
+        part = stored.select(*KEYS, F.lit(name).alias("report"), window.alias("window"), (F.col(subject).cast("string") if subject else F.lit("wind_direction_100m")).alias("subject"),
+                             figures.alias("f")).select(*KEYS, "report", "window", "subject", "f.*")
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def diagnose_monitoring(spark: SparkSession, root: str) -> DataFrame:
-    """Daily errors per area on both the reference (OOT) and the current window."""
-    return diagnose(spark, root)["daily"]
+    """Store a monitoring run and diagnose it: every figure of the four diagnostic tables, by report, window and subject."""
+    path = write_monitoring_run(monitoring_run(spark, root), run_folder(spark, "monitoring"), EXECUTION_ID)
+    return diagnosis_job(spark, root, path)
 
 
 def partial_snapshot_job(spark: SparkSession, root: str, out: str, start_day: str = START_DAY,

@@ -56,7 +56,7 @@ def freeze(gold: DataFrame, checkpoints: DataFrame, store: str, name: str, as_of
     gold = cut_lineage(gold)
     good = audit_gold(gold, checkpoints, KEYS).where("passed").select(*KEYS)
     write_gold(gold.join(good, KEYS, "left_semi"), f"{store}/{name}/gold", replace_months=False)
-    months = content(gold.sparkSession.read.parquet(f"{store}/{name}/gold").withColumn("month", local_month("ts")))
+    months = content(gold.sparkSession.read.schema(gold.schema).parquet(f"{store}/{name}/gold").withColumn("month", local_month("ts")))
     manifest = {"name": name, "as_of": as_of, "months": months, "hash": _digest(months)}
     gold.sparkSession.createDataFrame([(json.dumps(manifest),)], "manifest string").coalesce(1).write.text(f"{store}/{name}/manifest")
     return manifest
@@ -72,11 +72,11 @@ def thaw(spark: SparkSession, store: str, name: str) -> tuple[DataFrame, dict]:
         raise ValueError("a snapshot needs a name")
     try:
         manifest = json.loads(spark.read.text(f"{store}/{name}/manifest").first()[0])
-        rows = spark.read.parquet(f"{store}/{name}/gold").withColumn("month", local_month("ts"))
     except (AnalysisException, TypeError) as missing:
         raise ValueError(f"{store}/{name} is not one complete snapshot") from missing
     if not manifest["months"]:
         raise ValueError(f"{store}/{name} is empty")
+    rows = spark.read.parquet(f"{store}/{name}/gold").withColumn("month", local_month("ts"))
     if content(rows) != manifest["months"] or _digest(manifest["months"]) != manifest["hash"]:
         raise ValueError(f"{store}/{name} was changed after it was written")
     return rows.drop("month"), manifest

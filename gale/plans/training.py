@@ -43,13 +43,13 @@ def expanding_folds(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
 
 
 def write_split(spark: SparkSession, root: str, out: str, oot_year: int = OOT_YEAR, oot_month: int = OOT_MONTH,
-                window_months: int | None = None) -> dict:
+                window_months: int | None = None, gold: DataFrame | None = None) -> dict:
     """Audit TRAIN and OOT separately, write the areas that pass under names carrying period and window policy,
-    and report refused areas with their status."""
+    and report refused areas with their status. ``gold`` may hold the rows of a stored snapshot."""
     from gale.operators.audit import audit_gold
     from gale.sources.capacity import load_checkpoints
 
-    gold = feature_table(spark, root)
+    gold = feature_table(spark, root) if gold is None else gold
     policy = "expanding" if window_months is None else f"rolling_{window_months}m"
     label = f"{oot_year:04d}-{oot_month:02d}_{policy}"
     rows = split_rows(gold, oot_year, oot_month, window_months).cache()

@@ -1,4 +1,5 @@
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,9 +41,17 @@ def test_monitoring_run_writes_and_reconciles(spark, scratch_dir):
     root = data_root("sf0.01")
     run = monitoring.monitoring_run(spark, root, "run-test")
     base = monitoring.write_monitoring_run(run, scratch_dir, "run-test")
-    model_version = run["summary"].first().model_version
-    checks = monitoring.reconcile_stored_run(spark, base, "run-test", model_version).collect()
+    model = monitoring._model(spark, root)
+    checks = monitoring.reconcile_stored_run(spark, base, "run-test", model).collect()
     assert checks and all(c.ok for c in checks), [c for c in checks if not c.ok][:5]
+    other = monitoring.reconcile_stored_run(spark, base, "run-test", replace(model, model_id=-1, oot_nmae_pct=0.0)).collect()
+    assert {c.check for c in other if not c.ok} == {"model_id", "baseline_nmae_pct"}
+    assert sorted(map(tuple, monitoring.read_summary(spark, base).collect())) == sorted(map(tuple, run["summary"].collect()))
+    figures = monitoring.diagnosis_job(spark, root, base, "run-test")
+    assert {r.report for r in figures.select("report").distinct().collect()} == set(monitoring.DIAGNOSIS)
+    mae = figures.where("report = 'daily' and window = 'current' and measure = 'mae_mw'").collect()
+    daily = {(r.area_code, str(r.local_day)): r.mae_mw for r in run["daily"].collect()}
+    assert {(r.area_code, r.subject): r.value for r in mae} == daily
 
 
 def test_merged_readings_rerun_gives_same_table(spark, scratch_dir):
