@@ -17,6 +17,8 @@ from gale.session import cut_lineage
 SPACES = " \t\n\x0b\x0c\r"
 # Ranks are first counted in bins, so that no task sorts a whole source.
 BINS = 4096
+# Tables with a row for each source are sent to every task if they have at most this many rows (some 100 bytes each).
+SENT_ROWS = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -51,7 +53,16 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
             .select("source", "source_size", "target"))
 
 
-def take_in_order(ranked: DataFrame) -> DataFrame:
+def by_source(table: DataFrame, few: bool) -> DataFrame:
+    """A table with a row for each source, as one side of a join with documents.
+
+    ``few`` sources are sent to the documents, which stay where they are. With more, both sides are dealt out by source,
+    and adaptive execution splits a source that is much larger than others.
+    """
+    return F.broadcast(table) if few else table
+
+
+def take_in_order(ranked: DataFrame, few: bool = False) -> DataFrame:
     """``of, upto, short``: the rank up to which a source's documents fit into ``left`` words, and the words then missing.
 
     ``ranked`` has ``source, rank, bin, size, left``. Only the bin in which ``left`` is reached is sorted.
@@ -62,7 +73,7 @@ def take_in_order(ranked: DataFrame) -> DataFrame:
              .where(F.col("before") <= F.col("left"))
              .groupBy("source").agg(F.max("bin").alias("edge"), F.max("before").alias("before"))
              .withColumnRenamed("source", "of"))
-    last = (ranked.join(edges, F.col("source").eqNullSafe(F.col("of")) & (F.col("bin") == F.col("edge")))
+    last = (ranked.join(by_source(edges, few), F.col("source").eqNullSafe(F.col("of")) & (F.col("bin") == F.col("edge")))
             .withColumn("sum", F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("rank"))))
     fits = F.col("sum") <= F.col("left")
     return last.groupBy(F.col("source").alias("of")).agg(
@@ -70,7 +81,7 @@ def take_in_order(ranked: DataFrame) -> DataFrame:
         (F.max("left") - F.coalesce(F.max(F.when(fits, F.col("sum"))), F.max("before"))).alias("short"))
 
 
-def fill_gaps(ranked: DataFrame, cuts: DataFrame) -> DataFrame:
+def fill_gaps(ranked: DataFrame, cuts: DataFrame, few: bool = False) -> DataFrame:
     """``of, pick``: draws of the documents behind the first cut that fill what it left open.
 
     ``cuts`` is the first :func:`take_in_order` of ``ranked``. Documents longer than the gap are passed
@@ -78,16 +89,16 @@ def fill_gaps(ranked: DataFrame, cuts: DataFrame) -> DataFrame:
     added, if that brings the source closer to its target.
     """
     here = F.col("source").eqNullSafe(F.col("of"))
-    rest = cut_lineage(ranked.join(cuts, here).where(F.col("rank") > F.col("upto"))
+    rest = cut_lineage(ranked.join(by_source(cuts, few), here).where(F.col("rank") > F.col("upto"))
                        .groupBy("source", "draw", "rank", "bin").agg(F.sum("size").alias("size")).where("size > 0"))
     # What each pass took: ranks above ``low`` up to ``high``, of documents no longer than ``room``.
     spans = F.array().cast("array<struct<low: double, high: double, room: double>>")
     state = cuts.select("of", "upto", "short", spans.alias("spans"))
     moved = True
     while moved:  # each pass takes a document or is the last
-        fitting = (rest.join(state.drop("spans"), here).where((F.col("rank") > F.col("upto")) & (F.col("size") <= F.col("short")))
+        fitting = (rest.join(by_source(state.drop("spans"), few), here).where((F.col("rank") > F.col("upto")) & (F.col("size") <= F.col("short")))
                    .select("source", "rank", "bin", "size", F.col("short").alias("left")))
-        step = take_in_order(fitting).toDF("source", "high", "still")
+        step = take_in_order(fitting, few).toDF("source", "high", "still")
         span = F.struct(F.col("upto").alias("low"), "high", F.col("short").alias("room"))
         state = cut_lineage(state.join(step, here, "left").select(
             "of", F.coalesce("high", "upto").alias("upto"), F.coalesce("still", "short").alias("short"),
@@ -95,7 +106,7 @@ def fill_gaps(ranked: DataFrame, cuts: DataFrame) -> DataFrame:
             F.col("high").isNotNull().alias("moved")))
         moved = not state.where("moved").isEmpty()
     taken = F.exists("spans", lambda s: (F.col("rank") > s["low"]) & (F.col("rank") <= s["high"]) & (F.col("size") <= s["room"]))
-    known = rest.join(state, here).withColumn("taken", taken)
+    known = rest.join(by_source(state, few), here).withColumn("taken", taken)
     off = F.abs(F.col("size") - F.col("short"))
     best = (known.where(~F.col("taken") & (off < F.col("short"))).groupBy("of")
             .agg(F.min_by("draw", F.struct(off, F.col("rank"))).alias("pick")))
@@ -128,6 +139,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
                        .withColumn("part", F.greatest(F.lit(0.0), times - F.col("whole")))
                        .withColumn("left", F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size"))))
 
+    few = plan.count() <= SENT_ROWS
+
     def same(a: DataFrame, b: DataFrame) -> Column:
         return a["source"].eqNullSafe(b["source"])
 
@@ -135,14 +148,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     below, above = F.col("draw") * (1 - F.col("part")), (1 - F.col("draw")) * F.col("part")
     rank = below / (below + above)
     open_plan = plan.where("part > 0").select("source", "part", "left")
-    ranked = (rows.join(open_plan, same(rows, open_plan)).drop(open_plan["source"])
+    ranked = (rows.join(by_source(open_plan, few), same(rows, open_plan)).drop(open_plan["source"])
               .withColumn("rank", rank).withColumn("bin", F.floor(F.col("rank") * BINS)))
-    cuts = cut_lineage(take_in_order(ranked))
-    # A source's picks together have fewer words than one document, so they are few.
-    picks = F.broadcast(cut_lineage(fill_gaps(ranked, cuts)))
+    cuts = cut_lineage(take_in_order(ranked, few))
+    picks = cut_lineage(fill_gaps(ranked, cuts, few))
+    picks = by_source(picks, picks.count() <= SENT_ROWS)
     full = plan.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
     chosen = F.coalesce((F.col("part") > 0) & ((rank <= F.col("upto")) | F.col("pick").isNotNull()), F.lit(False))
-    return (sized.join(full, same(sized, full)).drop(full["source"])
+    return (sized.join(by_source(full, few), same(sized, full)).drop(full["source"])
             .join(picks, F.col("source").eqNullSafe(F.col("of")) & (F.col("draw") == F.col("pick")), "left")
             .withColumn("copies", F.col("whole") + chosen.cast("long"))
             .withColumn("taken", F.col("copies") * F.col("size"))
