@@ -29,6 +29,8 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
 RANKS = "byte_bpe_50k.tiktoken"
 # Characters of text whose distinct words are encoded together, and those split at a time.
 _TOGETHER, _SPLIT_SIZE = 1 << 22, 1 << 20
+# Ids that are decoded at a time where texts are compared.
+_DECODED = 1 << 17
 _NONE = 2**31 - 1
 # Longer words take as many rounds as they have merges, so they are encoded one by one.
 _LONG = 256
@@ -233,7 +235,10 @@ def texts_to_tokens(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPL
         split = regex.compile(pattern).findall
         for batch in _slices(batches, _characters, _TOGETHER):
             ids = _encode_batch(batch, merges, split)
-            same = pc.equal(_decode_batch(ids, merges), batch.column("text").cast(pa.binary()).fill_null(b""))
+            both = pa.RecordBatch.from_arrays([ids, batch.column("text").cast(pa.binary()).fill_null(b"")], ["ids", "text"])
+            # Decoding takes much more room than the ids do, so it goes piece by piece.
+            same = pa.concat_arrays([pc.equal(_decode_batch(part.column("ids"), merges), part.column("text"))
+                                     for part in _slices([both], lambda b: _counts(b.column("ids")), _DECODED)] or [pa.array([], pa.bool_())])
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), ids, same], [*(f.name for f in kept), "ids", "decodes"])
 
     return own.mapInArrow(rows, T.StructType([*kept, _IDS, T.StructField("decodes", T.BooleanType())]))
