@@ -56,48 +56,31 @@ def test_snapshot_without_marker_is_refused(spark, scratch_dir):
         gold.read_snapshot(spark, f"{scratch_dir}/snap")
 
 
-def test_each_series_keeps_its_own_earlier_rows(spark):
-    """Series with very different histories: every fit ends before the fold it predicts, and close to it."""
-    rows = [("old", t) for t in hours(2400)] + [("new", t) for t in hours(1200, START + dt.timedelta(days=300))]
-    pos = learners.with_positions(spark.createDataFrame(rows, "area_code string, ts timestamp"), ["area_code"])
-    pos = pos.withColumn("_block", learners.fold_block(3))
-    spans, fits = learners.fold_fits(pos, "_block", ["area_code"])
-    cuts = {(i, span): cut for i, span, cut in fits}
-    starts = {(r[0], r[1]): r[2] for r in pos.where("_block >= 0").groupBy("area_code", "_block").agg(F.min("ts")).collect()}
-    assert len(starts) == 6
-    for r in spans.collect():
-        gap = starts[r["area_code"], r["_block"]] - cuts[r["_block"], r["_span"]]
-        assert dt.timedelta(0) <= gap < dt.timedelta(days=learners.SHARED_SPAN_DAYS)
-
-
-def test_new_series_keeps_its_few_weeks_of_rows(spark):
-    """Areas that start a day apart and have three weeks of rows, beside an old one."""
-    rows = [("old", t) for t in hours(2400)]
+def test_each_series_keeps_all_its_own_earlier_rows(spark):
+    """An old area beside areas that start a day apart with three weeks of rows, and one that starts much later: each fold
+    of each area trains on all rows that the area has before it, and on no others."""
+    rows = [("old", t) for t in hours(2400)] + [("late", t) for t in hours(1200, START + dt.timedelta(days=300))]
     rows += [(f"new{d}", t) for d in range(20) for t in hours(504, START + dt.timedelta(days=20 + d))]
-    pos = learners.with_positions(spark.createDataFrame(rows, "area_code string, ts timestamp"), ["area_code"])
-    pos = pos.withColumn("_block", learners.fold_block(3)).cache()
-    spans, fits = learners.fold_fits(pos, "_block", ["area_code"])
-    cuts = {(i, span): cut for i, span, cut in fits}
+    spec = learners.StackSpec(features=("x",))
+    table = spark.createDataFrame(rows, "area_code string, ts timestamp").withColumns({"x": F.lit(1.0), "target_fc": F.lit(0.5)})
+    series = learners.pack_series(table, ["area_code"], spec)
+    cuts = series.select("area_code", "rows.ts", F.inline(learners.expanding_cuts(F.col("n"), learners.inner_folds(F.col("n"), 3)))).collect()
+    assert len(cuts) == 22 * 3
     own = {}
-    for r in pos.collect():
-        own.setdefault(r["area_code"], []).append((r["ts"], r["_block"]))
-    found = spans.collect()
-    assert len(found) == 21 * 3
-    for r in found:
-        start = min(t for t, block in own[r["area_code"]] if block == r["_block"])
-        before = [t for t, _ in own[r["area_code"]] if t < start]
-        cut = cuts[r["_block"], r["_span"]]
-        assert cut <= start and sum(t < cut for t in before) >= 0.9 * len(before)
-    assert len(fits) < len(found)
+    for area, t in rows:
+        own.setdefault(area, []).append(t)
+    for r in cuts:
+        first = r["ts"][r["start"]]
+        assert r["ts"][: r["start"]] == [t for t in own[r["area_code"]] if t < first]
 
 
 def test_missing_feature_is_predicted_and_missing_weight_is_not_zero(spark):
     spec = learners.StackSpec(learners=("gbt_squared", "forest"), features=("a", "b"), label="y",
                               params={"gbt_squared": {"trees": 2, "depth": 2, "rate": 0.1}, "forest": {"trees": 2, "depth": 2}})
-    train = spark.createDataFrame([("A", float(i), float(i % 3), float(i)) for i in range(40)], "area_code string, a double, b double, y double")
+    train = spark.createDataFrame([("A", float(i), float(i % 3), float(i)) for i in range(40)], "area_code string, a double, b double, y double").withColumn("ts", F.lit(START))
     weights = spark.createDataFrame([("A", "gbt_squared", 0.5), ("A", "forest", 0.5)], "area_code string, learner string, weight double")
-    stack = learners.FittedStack(spec, learners.fit_learners(train, spec), weights, ["area_code"])
-    rows = spark.createDataFrame([("A", None, 1.0), ("A", 3.0, 1.0), ("B", 3.0, 1.0)], "area_code string, a double, b double")
+    stack = learners.FittedStack(spec, learners.fit_learners(train, ["area_code"], spec), weights, ["area_code"])
+    rows = spark.createDataFrame([("A", None, 1.0), ("A", 3.0, 1.0), ("B", 3.0, 1.0)], "area_code string, a double, b double").withColumn("ts", F.lit(START))
     found = stack.transform(rows).collect()
     assert len(found) == 3
     assert all((r["p"] is None) == (r["area_code"] == "B") for r in found)
