@@ -12,7 +12,7 @@ from gale.operators.registry import LinearModel, raw_sql, registered_models, req
 from gale.operators.runs import store_runs
 from gale.plans.monitoring import END_DAY, EXECUTION_ID, HOURLY_COMPARISON_SQL, MODEL_NAME, START_DAY, compare_hourly, local_day_range, partial_snapshot
 from gale.plans.training import TRAIN_OOT_DATASETS_SQL, oot_rows
-from gale.session import run_folder
+from gale.session import cut_lineage, run_folder
 from gale.sources.readings import WIND_READINGS_SQL, load_readings, wind_readings
 from gale.sources.tables import load
 
@@ -39,9 +39,10 @@ def replay_reviews(compared: DataFrame, landed: DataFrame, baseline_nmae_pct: fl
         return F.when(F.to_utc_timestamp(day.cast("timestamp"), tz) == instant, day).otherwise(F.date_add(day, 1))
 
     seen = F.greatest(F.date_add("local_day", 1), F.lit(first).cast("date"))
-    rows = compared.join(landed, [*KEYS, "ts"], "left").withColumn("seen", seen)
     valid = F.when(F.col("truth_valid") & F.col("landed").isNotNull(), F.greatest("seen", review_after(F.col("landed"))))
-    rows = rows.withColumn("valid", valid)
+    # Hours, days and areas are all taken from these rows.
+    rows = cut_lineage(compared.join(landed, [*KEYS, "ts"], "left").withColumn("seen", seen).select(
+        *KEYS, "local_day", "seen", valid.alias("valid"), "absolute_error_mw", "capacity_mw"))
     events = rows.select(*KEYS, F.inline(F.array(
         F.struct(F.col("seen").alias("review_day"), F.lit(1).alias("hours"), F.lit(0).alias("valid_hours"), F.lit(0.0).alias("error"),
                  F.lit(None).cast("double").alias("capacity"), F.lit(0).alias("complete")),
@@ -52,7 +53,7 @@ def replay_reviews(compared: DataFrame, landed: DataFrame, baseline_nmae_pct: fl
             .select(*KEYS, "review_day", F.lit(0).alias("hours"), F.lit(0).alias("valid_hours"), F.lit(0.0).alias("error"),
                     F.lit(None).cast("double").alias("capacity"), F.lit(1).alias("complete")))
     span = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
-    grid = compared.select(*KEYS).distinct().select(*KEYS, F.explode(span).alias("review_day"))
+    grid = rows.select(*KEYS).distinct().select(*KEYS, F.explode(span).alias("review_day"))
     per = events.unionByName(days).groupBy(*KEYS, "review_day").agg(
         *[F.sum(c).alias(c) for c in ("hours", "valid_hours", "error", "complete")], F.max("capacity").alias("capacity"))
     so_far = Window.partitionBy(*KEYS).orderBy("review_day").rowsBetween(Window.unboundedPreceding, 0)
