@@ -71,4 +71,4 @@ def publish_job(spark: SparkSession, root: str, store: str, name: str = MODEL_NA
 def stack_publish_and_score(spark: SparkSession, root: str) -> DataFrame:
     """Publish a freshly fitted stack, load the published copy and score the monitored window with it alone."""
     stack, manifest = load_version(spark, publish_job(spark, root, run_folder(spark, "models")))
-    return score_window(stack, manifest["version"], partial_snapshot(spark, root))
+    return score_window(stack, manifest["version"], cut_lineage(partial_snapshot(spark, root)))
