@@ -5,7 +5,7 @@ import re
 import pytest
 
 from conftest import data_root
-from gale.plans import exploration, gold, monitoring, scoring
+from gale.plans import exploration, gold, monitoring, scoring, training
 from gale.sources import readings
 
 QUERIES = [readings.hourly_rollup, gold.feature_table, scoring.score_batch, monitoring.daily_comparison,
@@ -42,3 +42,13 @@ def test_monthly_ingestion_bounds_reach_the_scans(spark, capsys):
     pushed = " ".join(re.findall(r"PushedFilters: \[(.*)\]", text))
     assert "GreaterThanOrEqual(din_instante" in pushed and "LessThan(din_instante" in pushed
     assert "GreaterThan(end" in pushed and "LessThan(start" in pushed
+
+
+def readings_scans(df, capsys) -> int:
+    return len([s for s in re.findall(r"ReadSchema: (struct<.*>)", plan_text(df, capsys)) if "din_instante" in s])
+
+
+def test_a_temporal_split_builds_the_gold_table_once(spark, capsys):
+    root = data_root("sf0.001")
+    assert readings_scans(training.forecast_metrics(spark, root), capsys) == 1
+    assert readings_scans(training.expanding_folds(spark, root), capsys) == 1
