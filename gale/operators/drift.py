@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gale.functions.dist import chi2_sf_udf, kolmogorov_q_udf
-from gale.session import make_importable
+from gale.session import cut_lineage, make_importable
 
 
 def _long(df: DataFrame, keys: list[str], features: list[str]) -> DataFrame:
@@ -30,7 +30,8 @@ def feature_drift(reference: DataFrame, current: DataFrame, keys: list[str], fea
     Jensen-Shannon distance of value frequencies, drifted at ``threshold`` or more.
     """
     make_importable(reference.sparkSession)
-    ref = _long(reference, keys, features)
+    # The reference is read twice, and building it may take the whole history.
+    ref = _long(cut_lineage(reference.select(*keys, *features)), keys, features)
     cur = _long(current, keys, features)
     both = ref.select(*keys, "feature", "value", F.lit(1).alias("_r"), F.lit(0).alias("_c")).unionByName(
         cur.select(*keys, "feature", "value", F.lit(0).alias("_r"), F.lit(1).alias("_c")))

@@ -52,3 +52,16 @@ def test_a_temporal_split_builds_the_gold_table_once(spark, capsys):
     root = data_root("sf0.001")
     assert readings_scans(training.forecast_metrics(spark, root), capsys) == 1
     assert readings_scans(training.expanding_folds(spark, root), capsys) == 1
+
+
+def test_monitoring_windows_build_each_side_once(spark, capsys):
+    root = data_root("sf0.001")
+    for query in (monitoring.distribution_profile, monitoring.distribution_profile_approx, monitoring.direction_circular_stats):
+        assert readings_scans(query(spark, root), capsys) == 1
+
+
+def test_diagnosis_of_a_stored_run_reads_no_readings(spark, capsys, tmp_path):
+    root = data_root("sf0.001")
+    path = monitoring.write_monitoring_run(monitoring.monitoring_run(spark, root), str(tmp_path), monitoring.EXECUTION_ID)
+    for table in monitoring.diagnose(spark, root, path).values():
+        assert readings_scans(table, capsys) == 0
