@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gale.session import make_importable
+from gale.session import cut_lineage, make_importable
 
 
 # MacKinnon (1994) p-value approximation, constant-only regression, one variable: tau bounds and
@@ -106,7 +106,8 @@ def adf_test(df: DataFrame, value: str, alpha: float = 0.05) -> DataFrame:
     """ADF statistic, chosen lag, p-value and critical values of ``value`` per area, in time order."""
     make_importable(df.sparkSession)
     w = Window.partitionBy("area_code").orderBy("ts")
-    base = df.where(F.col(value).isNotNull()).select("area_code", "ts", F.col(value).cast("double").alias("y"))
+    # Read twice: for the longest series, which sets the number of lags, and for the test.
+    base = cut_lineage(df.where(F.col(value).isNotNull()).select("area_code", "ts", F.col(value).cast("double").alias("y")))
     base = base.withColumn("t", F.row_number().over(w) - 1).withColumn(
         "_n", F.count(F.lit(1)).over(Window.partitionBy("area_code")))
     sizes = base.groupBy("area_code").agg(F.first("_n").alias("_n"))
