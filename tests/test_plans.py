@@ -65,3 +65,7 @@ def test_diagnosis_of_a_stored_run_reads_no_readings(spark, capsys, tmp_path):
     path = monitoring.write_monitoring_run(monitoring.monitoring_run(spark, root), str(tmp_path), monitoring.EXECUTION_ID)
     for table in monitoring.diagnose(spark, root, path).values():
         assert readings_scans(table, capsys) == 0
+
+
+def test_backfill_reads_its_hourly_tables_from_storage(spark, capsys):
+    assert readings_scans(gold.historical_backfill(spark, data_root("sf0.001")), capsys) == 0
