@@ -18,7 +18,7 @@ from gale.plans.gold import build_gold, write_gold
 from gale.plans.training import OOT_MONTH, OOT_YEAR, split_rows
 from gale.session import cut_lineage, run_folder
 from gale.sources.capacity import load_checkpoints
-from gale.sources.readings import complete_rollup, load_readings, wind_readings
+from gale.sources.readings import load_readings, rollup_readings
 from gale.sources.tables import load
 from gale.sources.weather import land_weather, load_payloads
 
@@ -30,9 +30,9 @@ AS_OF = "2026-10-14 03:00:00"
 def gold_as_of(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Gold rows from the readings and weather that had landed by ``as_of`` (UTC)."""
     at, areas = F.lit(as_of).cast("timestamp"), load(spark, root, "areas")
-    kept = wind_readings(load_readings(spark, root).where(F.col("dat_carga") <= at), areas.select("area_code", "nom_estado"))
+    hourly = rollup_readings(load_readings(spark, root).where(F.col("dat_carga") <= at), areas.select("area_code", "nom_estado"))
     weather = land_weather(load_payloads(spark, root).where(F.col("fetched_at") <= at))[0]
-    return build_gold(weather, complete_rollup(kept), load_checkpoints(spark, root), areas)
+    return build_gold(weather, hourly, load_checkpoints(spark, root), areas)
 
 
 def content(rows: DataFrame) -> dict[str, dict[str, str | int]]:

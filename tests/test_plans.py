@@ -69,3 +69,10 @@ def test_diagnosis_of_a_stored_run_reads_no_readings(spark, capsys, tmp_path):
 
 def test_backfill_reads_its_hourly_tables_from_storage(spark, capsys):
     assert readings_scans(gold.historical_backfill(spark, data_root("sf0.001")), capsys) == 0
+
+
+def test_readings_are_brought_together_once_before_copies_are_resolved(spark, capsys):
+    text = plan_text(readings.hourly_rollup(spark, data_root("sf0.001")), capsys)
+    shuffled = re.findall(r"hashpartitioning\((.*?)\)", text)
+    assert [keys for keys in shuffled if "din_instante" in keys]
+    assert not [keys for keys in shuffled if "ceg" in keys]
