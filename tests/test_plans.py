@@ -76,3 +76,11 @@ def test_readings_are_brought_together_once_before_copies_are_resolved(spark, ca
     shuffled = re.findall(r"hashpartitioning\((.*?)\)", text)
     assert [keys for keys in shuffled if "din_instante" in keys]
     assert not [keys for keys in shuffled if "ceg" in keys]
+
+
+def test_tasks_of_the_readings_step_follow_the_number_of_readings(spark, monkeypatch):
+    table = readings.load_readings(spark, data_root("sf0.001"))
+    areas = spark.read.parquet(f"{data_root('sf0.001')}/areas.parquet")
+    monkeypatch.setattr(readings, "TASK_READINGS", 500)
+    copies = readings.first_copies(table, areas, (readings.WIND_TYPE,))
+    assert copies.rdd.getNumPartitions() >= table.count() / 500 > 8
