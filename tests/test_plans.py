@@ -5,7 +5,7 @@ import re
 import pytest
 
 from conftest import data_root
-from gale.plans import exploration, gold, monitoring, scoring, training
+from gale.plans import exploration, gold, models, monitoring, scoring, training
 from gale.sources import readings
 
 QUERIES = [readings.hourly_rollup, gold.feature_table, scoring.score_batch, monitoring.daily_comparison,
@@ -84,3 +84,7 @@ def test_tasks_of_the_readings_step_follow_the_number_of_readings(spark, monkeyp
     monkeypatch.setattr(readings, "TASK_READINGS", 500)
     copies = readings.first_copies(table, areas, (readings.WIND_TYPE,))
     assert copies.rdd.getNumPartitions() >= table.count() / 500 > 8
+
+
+def test_a_ridge_fit_builds_the_gold_table_once(spark, capsys):
+    assert readings_scans(models.ridge_baseline(spark, data_root("sf0.001")), capsys) == 1
