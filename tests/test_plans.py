@@ -5,6 +5,8 @@ import re
 import pytest
 
 from conftest import data_root
+from pyspark.sql import functions as F
+
 from gale.plans import exploration, gold, models, monitoring, scoring, training
 from gale.sources import readings
 
@@ -88,3 +90,27 @@ def test_tasks_of_the_readings_step_follow_the_number_of_readings(spark, monkeyp
 
 def test_a_ridge_fit_builds_the_gold_table_once(spark, capsys):
     assert readings_scans(models.ridge_baseline(spark, data_root("sf0.001")), capsys) == 1
+
+
+def test_tasks_scan_few_readings_however_well_they_compress(spark, scratch_dir, monkeypatch):
+    # Made-up readings of 40 plants, in one file with many row groups.
+    rows = spark.range(40_000).select(
+        F.date_format(F.timestamp_seconds(F.lit(1_780_000_000) + F.floor(F.col("id") / 40) * 3600), "yyyy-MM-dd HH:00:00").alias("din_instante"),
+        F.lit("AREA").alias("nom_estado"), F.lit(readings.WIND_TYPE).alias("nom_tipousina"), F.concat(F.lit("EOL."), F.col("id") % 40).alias("ceg"),
+        F.lit("1,5").alias("val_geracao"), F.lit("2026-06").alias("arquivo_mes"), F.lit("2026-07-01").cast("timestamp").alias("dat_carga"))
+    rows.coalesce(1).write.option("parquet.block.size", 1024).option("parquet.page.size.row.check.min", 100).parquet(f"{scratch_dir}/readings")
+    landed = spark.read.parquet(f"{scratch_dir}/readings")
+    areas = spark.createDataFrame([("A", "AREA")], "area_code string, nom_estado string")
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    monkeypatch.setattr(readings, "SCAN_BYTES", 4096)
+    try:
+        spark.conf.set(name, "128m")
+        hourly = readings.rollup_readings(landed, areas)
+        assert spark.read.parquet(f"{scratch_dir}/readings").rdd.getNumPartitions() > 4
+        assert {(r["wind_generation_mw"], r["plants"]) for r in hourly.collect()} == {(60.0, 40)} and hourly.count() == 1000
+        spark.conf.set(name, "1k")
+        readings.rollup_readings(landed, areas)
+        assert spark.conf.get(name) == "1k"  # a session that asks for less keeps it
+    finally:
+        spark.conf.set(name, before)
